@@ -7,7 +7,7 @@ place - a page never has to be gathered by a window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import review_name, strict_bigint
@@ -42,32 +42,44 @@ def listing_span_rows(facts: DataFrame) -> DataFrame:
     return s.select("page_id", "s.*")
 
 
-def _marker_pos() -> Column:
-    marked = F.filter(F.col("spans"), lambda s: s["is_marker"])
-    return F.get(marked, 0)["span_pos"]
-
-
-def _kept() -> Column:
-    pos = _marker_pos()
-    return F.filter(F.col("spans"), lambda s: s["span_pos"] > pos)
+def _staged(facts: DataFrame) -> DataFrame:
+    """Per page: the first marker's position and the span count, computed once."""
+    marker = F.get(F.filter("spans", lambda s: s["is_marker"]), 0)["span_pos"]
+    return facts.select(
+        "page_id",
+        "parse_error",
+        "has_listing",
+        marker.alias("marker_pos"),
+        F.coalesce(F.size("spans"), F.lit(0)).alias("n_spans"),
+        "spans",
+    )
 
 
-def marker_error() -> Column:
-    """Why a page's listing cannot be read past the marker, or null."""
+def _marker_error() -> Column:
+    # Span positions run 1..n_spans, so the spans after the marker number
+    # n_spans - marker_pos.
     return (
         F.when(F.col("parse_error").isNotNull(), F.col("parse_error"))
         .when(~F.coalesce(F.col("has_listing"), F.lit(False)), F.lit("no listing area"))
-        .when(_marker_pos().isNull(), F.lit("no marker"))
-        .when(F.size(_kept()) == 0, F.lit("marker is the last span"))
+        .when(F.col("marker_pos").isNull(), F.lit("no marker"))
+        .when(F.col("n_spans") <= F.col("marker_pos"), F.lit("marker is the last span"))
+    )
+
+
+def marker_errors(facts: DataFrame) -> DataFrame:
+    """Pages whose listing cannot be read past a marker: (page_id, reason)."""
+    return (
+        _staged(facts)
+        .select("page_id", _marker_error().alias("reason"))
+        .filter(F.col("reason").isNotNull())
     )
 
 
 def after_marker_spans(facts: DataFrame) -> DataFrame:
     """Listing spans after each page's first marker (pages with a usable marker only)."""
-    kept = facts.filter(marker_error().isNull()).select(
-        "page_id", F.explode(_kept()).alias("s")
-    )
-    return kept.select(
+    staged = _staged(facts).withColumn("_err", _marker_error()).filter(F.col("_err").isNull())
+    spans = staged.select("page_id", "marker_pos", F.explode("spans").alias("s"))
+    return spans.filter(F.col("s.span_pos") > F.col("marker_pos")).select(
         "page_id",
         "s.span_pos",
         "s.text",
@@ -77,45 +89,51 @@ def after_marker_spans(facts: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(profile: SiteProfile) -> Column:
-    kept = _kept()
-    id_off = profile.tile_id_offset
-    price_off = profile.tile_price_offset
-
-    def tile(s, i):
-        return F.when(
-            s["has_review"],
-            F.struct(
-                s["span_pos"].alias("span_pos"),
-                review_name(s["review_title"], profile).alias("name"),
-                F.get(kept, i + id_off)["data_pid"].alias("part_id"),
-                F.get(kept, i + price_off)["text"].alias("price_text"),
-                (i + price_off >= F.size(kept)).alias("cut_off"),
-            ),
+def _tile_rows(facts: DataFrame, profile: SiteProfile) -> DataFrame:
+    """Review spans with the id and price text found 7 and 11 kept spans later.
+
+    ``lead`` over each page's kept spans; parsed facts are already
+    partitioned by page_id, so the window adds a sort but no shuffle.
+    """
+    kept = after_marker_spans(facts)
+    w = Window.partitionBy("page_id").orderBy("span_pos")
+    return (
+        kept.withColumn("part_id", F.lead("data_pid", profile.tile_id_offset).over(w))
+        .withColumn("price_text", F.lead("text", profile.tile_price_offset).over(w))
+        .withColumn(
+            "complete", F.lead("span_pos", profile.tile_price_offset).over(w).isNotNull()
+        )
+        .filter(F.col("has_review"))
+        .select(
+            "page_id",
+            "span_pos",
+            review_name(F.col("review_title"), profile).alias("name"),
+            "part_id",
+            "price_text",
+            "complete",
         )
+    )
+
 
-    return F.filter(F.transform(kept, tile), lambda t: t.isNotNull())
+def listing_errors(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Every listing page that is rejected, with why: marker problems or a cut-off tile."""
+    cut = (
+        _tile_rows(facts, profile)
+        .filter(~F.col("complete"))
+        .select("page_id", F.lit("cut-off tile").alias("reason"))
+        .distinct()
+    )
+    return marker_errors(facts).unionByName(cut)
 
 
-def with_tiles(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Per page: ``tiles`` (products read after the marker) and ``error``.
+def listing_tiles(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Product tiles (page_id, span_pos, name, part_id, price_text) of readable pages.
 
     A tile starts at each span holding a review span: the name comes from the
     review link title, the id from the span 7 later and the price text from
-    the span 11 later, counted among the kept spans.  A page whose last tile
-    runs off the end is rejected.
+    the span 11 later, counted among the spans after the marker.  A page whose
+    tile runs off the end is rejected as a whole.
     """
-    tiles = _tiles(profile)
-    err = marker_error()
-    err = F.when(err.isNotNull(), err).when(
-        F.exists(tiles, lambda t: t["cut_off"]), F.lit("cut-off tile")
-    )
-    return facts.select("page_id", F.when(err.isNull(), tiles).alias("tiles"), err.alias("error"))
-
-
-def listing_product_rows(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """One row per product tile of each readable page."""
-    t = with_tiles(facts, profile).filter(F.col("error").isNull())
-    return t.select("page_id", F.explode("tiles").alias("t")).select(
-        "page_id", "t.span_pos", "t.name", "t.part_id", "t.price_text"
-    )
+    tiles = _tile_rows(facts, profile)
+    cut = tiles.filter(~F.col("complete")).select("page_id")
+    return tiles.join(cut, "page_id", "left_anti").drop("complete")

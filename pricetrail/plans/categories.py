@@ -7,9 +7,9 @@ Plan outline:
 2. seed pages parsed once for title, pager and listing;
 3. the pager gives the page plan; planned pages 1..n-1 are resolved and
    parsed for their listing;
-4. tiles are read from each page's spans after the marker with array
-   expressions (no per-page window), prices parsed, and one row kept per
-   (run, category, name): the last by (page, span).
+4. tiles are read from each page's spans after the marker (``lead`` over
+   the page's spans, which arrive partitioned by page), prices parsed, and
+   one row kept per (run, category, name): the last by (page, span).
 
 A failing page is rejected alone; a seed without a usable page or page
 count rejects its category.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import parse_price, title_label
 from pricetrail.operators.extract import parse_pages
-from pricetrail.operators.listings import page_count, page_plan, with_tiles
+from pricetrail.operators.listings import listing_errors, listing_tiles, page_count, page_plan
 from pricetrail.plans.baskets import basket_items
 from pricetrail.plans.common import fetch_reason, rejects, union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
@@ -110,32 +110,24 @@ def build_category_snapshot(
     listing_facts = seed_facts.select(
         "page_id", "parse_error", "has_listing", "spans"
     ).unionByName(later_facts.select("page_id", "parse_error", "has_listing", "spans"))
-    tiles = with_tiles(listing_facts, profile)
-
-    priced = tiles.filter(F.col("error").isNull()).select(
-        "page_id",
-        F.transform(
-            "tiles", lambda t: t.withField("price", parse_price(t["price_text"]))
-        ).alias("tiles"),
+    tiles = listing_tiles(listing_facts, profile).withColumn(
+        "price", parse_price(F.col("price_text"))
     )
-    price_bad = priced.filter(F.exists("tiles", lambda t: t["price"].isNull())).select(
-        "page_id",
-        F.lit("price").alias("stage"),
-        F.concat(
-            F.lit("unparseable price: "),
-            F.coalesce(
-                F.get(F.filter("tiles", lambda t: t["price"].isNull()), 0)["price_text"], F.lit("")
-            ),
-        ).alias("reason"),
+    parse_bad = listing_errors(listing_facts, profile).select(
+        "page_id", F.lit("parse").alias("stage"), "reason"
     )
-    parse_bad = tiles.filter(F.col("error").isNotNull()).select(
-        "page_id", F.lit("parse").alias("stage"), F.col("error").alias("reason")
+    price_bad = (
+        tiles.filter(F.col("price").isNull())
+        .groupBy("page_id")
+        .agg(F.min_by("price_text", "span_pos").alias("bad"))
+        .select(
+            "page_id",
+            F.lit("price").alias("stage"),
+            F.concat(F.lit("unparseable price: "), F.coalesce("bad", F.lit(""))).alias("reason"),
+        )
     )
     page_bad = parse_bad.unionByName(price_bad)
-    good_pages = priced.join(page_bad, "page_id", "left_anti")
-    products = good_pages.select("page_id", F.explode("tiles").alias("t")).select(
-        "page_id", "t.span_pos", "t.name", "t.part_id", "t.price_text", "t.price"
-    )
+    products = tiles.join(page_bad, "page_id", "left_anti")
 
     rows = resolved.filter(F.col("http_status") == 200).join(products, "page_id")
     kept = basket_items(rows, ["snapshot_id", "category_name"], ["page_no", "span_pos"])

@@ -16,9 +16,10 @@ from pricetrail.functions.columns import PRICE_TYPE, is_product_url, parse_price
 from pricetrail.operators.extract import parse_pages
 from pricetrail.operators.listings import (
     after_marker_spans,
+    listing_errors,
     listing_span_rows,
-    marker_error,
-    with_tiles,
+    listing_tiles,
+    marker_errors,
 )
 from pricetrail.operators.offers import first_offer, offer_ladder, offer_rows
 from pricetrail.operators.sets import (
@@ -67,10 +68,7 @@ def first_offer_rows(facts: DataFrame) -> DataFrame:
 
 
 def listing_products(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    t = with_tiles(facts.filter(F.col("has_listing")), profile).filter(F.col("error").isNull())
-    return t.select("page_id", F.explode("tiles").alias("t")).select(
-        "page_id", "t.span_pos", "t.name", "t.part_id", "t.price_text"
-    )
+    return listing_tiles(facts.filter(F.col("has_listing")), profile)
 
 
 def set_catalog_rows(facts: DataFrame) -> DataFrame:
@@ -164,20 +162,18 @@ def page_errors(pages: DataFrame, facts: DataFrame, profile: SiteProfile = DEFAU
     )
 
     listing = facts.filter(F.col("has_listing"))
-    tiles = with_tiles(listing, profile)
-    tile_price = tiles.filter(F.col("error").isNull()).select(
-        "page_id",
-        F.get(
-            F.filter("tiles", lambda t: parse_price(t["price_text"]).isNull()), 0
-        )["price_text"].alias("bad_price"),
-        F.exists("tiles", lambda t: parse_price(t["price_text"]).isNull()).alias("has_bad"),
+    tiles = listing_tiles(listing, profile)
+    tile_price = (
+        tiles.filter(parse_price(F.col("price_text")).isNull())
+        .groupBy("page_id")
+        .agg(F.min_by("price_text", "span_pos").alias("bad_price"))
     )
     category_err = union_all(
         [
-            tiles.filter(F.col("error").isNotNull()).select(
-                F.lit("category").alias("source"), "page_id", F.col("error").alias("reason")
+            listing_errors(listing, profile).select(
+                F.lit("category").alias("source"), "page_id", "reason"
             ),
-            tile_price.filter("has_bad").select(
+            tile_price.select(
                 F.lit("category").alias("source"),
                 "page_id",
                 F.concat(F.lit("unparseable price: "), F.coalesce("bad_price", F.lit(""))).alias(
@@ -284,6 +280,4 @@ def page_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
 
 def marker_rejects(facts: DataFrame) -> DataFrame:
     """Listing pages without a usable marker, with the reason."""
-    return facts.filter(F.col("has_listing")).select("page_id", marker_error().alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    return marker_errors(facts.filter(F.col("has_listing")))
