@@ -102,6 +102,7 @@ class BasketResult:
     rejects: DataFrame
     requests: DataFrame
     products: DataFrame
+    items: DataFrame
 
 
 def request_hits(validated: DataFrame, pages: DataFrame) -> DataFrame:
@@ -155,6 +156,14 @@ def build_basket_snapshot(
         )
     )
     snapshot = kept.select(*SNAPSHOT_COLUMNS)
+    items = kept.select(
+        "snapshot_id",
+        F.col("basket_name").alias("group_name"),
+        "name",
+        "price",
+        "part_id",
+        F.col("item_pos").cast("bigint").alias("pos"),
+    )
 
     found = snapshot.groupBy("snapshot_id", "basket_name").agg(F.count(F.lit(1)).alias("n_found"))
     status = (
@@ -239,6 +248,7 @@ def build_basket_snapshot(
         rejects=union_all([bad_requests, bad_fetches, bad_pages]),
         requests=requests,
         products=products,
+        items=items,
     )
 
 

@@ -59,6 +59,7 @@ class CategoryResult:
     page_results: DataFrame
     products: DataFrame
     rejects: DataFrame
+    items: DataFrame
 
 
 def _latest(pages: DataFrame) -> DataFrame:
@@ -145,6 +146,16 @@ def build_category_snapshot(
         .orderBy(F.col("snapshot_id"), F.col("category_name"), F.col("price").desc(), F.col("name"))
     )
 
+    # The position (page, span) as one number: page in the high 32 bits.
+    items = kept.select(
+        "snapshot_id",
+        F.col("category_name").alias("group_name"),
+        "name",
+        "price",
+        "part_id",
+        (F.shiftleft(F.col("page_no").cast("bigint"), 32) + F.col("span_pos")).alias("pos"),
+    )
+
     # Per planned page: did it land usable, and was it read without error.
     page_results = resolved.join(
         listing_facts.select("page_id", F.lit(True).alias("has_body")), "page_id", "left"
@@ -182,6 +193,7 @@ def build_category_snapshot(
         page_results=page_results,
         products=products,
         rejects=union_all(bad),
+        items=items,
     )
 
 
