@@ -216,12 +216,11 @@ def streaming_current_prices(spark: SparkSession, source: str, base: str) -> Dat
 
     run_stream(deduplicated(page_stream(spark, source)), ckpt, on_batch)
     try:
-        latest = max(
-            int(name.split("=", 1)[1]) for name in os.listdir(versions) if name.startswith("v=")
-        )
-    except (FileNotFoundError, ValueError):
+        stored = spark.read.parquet(versions)
+    except AnalysisException:
         return spark.createDataFrame([], CURRENT_DDL).drop("page_id")
-    return spark.read.schema(CURRENT_DDL).parquet(f"{versions}/v={latest}").drop("page_id")
+    last = stored.agg(F.max("v")).first()[0]
+    return stored.filter(F.col("v") == last).select(*[c.split()[0] for c in CURRENT_DDL.split(", ")]).drop("page_id")
 
 
 # Table-level jobs: stream the page table of a folder through a fresh checkpoint.
