@@ -34,12 +34,12 @@ from pricetrail.operators.sets import (
 )
 from pricetrail.plans.common import union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
-from pricetrail.sources.landed import PAGES, read_table, usable_bodies
+from pricetrail.sources.landed import PAGES, all_usable_bodies, read_table, spread_small
 
 
 def page_facts(pages: DataFrame, kinds, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Facts of every distinct usable page."""
-    return parse_pages(usable_bodies(pages), kinds, profile)
+    return parse_pages(all_usable_bodies(pages), kinds, profile)
 
 
 def page_index(pages: DataFrame) -> DataFrame:
@@ -54,6 +54,7 @@ def page_index(pages: DataFrame) -> DataFrame:
 def page_titles(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Title and label of every distinct page with a body, whatever its status."""
     bodies = pages.filter(F.col("html").isNotNull()).select("page_id", "html")
+    bodies = spread_small(pages.sparkSession, bodies, pages.select("page_id").count())
     facts = parse_pages(bodies, ["title"], profile, persist=False)
     return facts.select(
         "page_id",

@@ -21,7 +21,7 @@ from pricetrail.functions.columns import CHANGE_TYPE, PRICE_TYPE, is_product_url
 from pricetrail.operators.extract import parse_pages
 from pricetrail.operators.offers import product_records
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
-from pricetrail.sources.landed import PAGES, bodies_for, read_table
+from pricetrail.sources.landed import PAGES, bodies_for, read_table, spread_small
 
 
 def usable_product_meta(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -33,6 +33,16 @@ def usable_product_meta(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
     ).select("snapshot_id", "url", "page_id", "fetched_at")
 
 
+def product_bodies(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Bodies of every usable offer-list fetch, spread over all cores when the table is small."""
+    bodies = pages.filter(
+        is_product_url(F.col("url"), profile)
+        & (F.col("http_status") == 200)
+        & F.col("html").isNotNull()
+    ).select("page_id", "html")
+    return spread_small(pages.sparkSession, bodies, pages.select("page_id").count())
+
+
 def latest_usable_product_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per run and product URL: its latest usable fetch (ties to the larger page_id)."""
     m = F.max(F.struct("fetched_at", "page_id")).alias("m")
@@ -96,11 +106,7 @@ def priced_offers(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
         F.first("url").alias("url"),
         F.first("fetched_at").alias("fetched_at"),
     )
-    bodies = pages.filter(
-        is_product_url(F.col("url"), profile)
-        & (F.col("http_status") == 200)
-        & F.col("html").isNotNull()
-    ).select("page_id", "html")
+    bodies = product_bodies(pages, profile)
     facts = parse_pages(bodies, ["offers"], profile)
     offers = facts.select("page_id", F.explode("offers").alias("o")).select(
         "page_id",
@@ -115,11 +121,7 @@ def priced_offers(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
 
 def offer_spread(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per usable product page with offers: price range and whether offer 1 is cheapest."""
-    bodies = pages.filter(
-        is_product_url(F.col("url"), profile)
-        & (F.col("http_status") == 200)
-        & F.col("html").isNotNull()
-    ).select("page_id", "html")
+    bodies = product_bodies(pages, profile)
     facts = parse_pages(bodies, ["offers"], profile)
     priced = facts.filter(F.size("offers") > 0).select(
         "page_id",

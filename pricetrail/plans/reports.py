@@ -18,6 +18,7 @@ from pricetrail.plans.categories import build_category_snapshot
 from pricetrail.plans.pages import first_offer_rows
 from pricetrail.plans.prices import (
     first_and_last_run,
+    product_bodies,
     listed_products,
     product_price_history,
 )
@@ -32,7 +33,6 @@ from pricetrail.sources.landed import (
     WATCHLISTS,
     read_table,
     runs,
-    usable_bodies,
 )
 
 
@@ -311,8 +311,7 @@ def per_set_wide_tables(comparison: DataFrame):
 
 
 def first_offers_of_product_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    bodies = usable_bodies(pages.filter(is_product_url(F.col("url"), profile)))
-    return first_offer_rows(parse_pages(bodies, ["offers"], profile))
+    return first_offer_rows(parse_pages(product_bodies(pages, profile), ["offers"], profile))
 
 
 def identity_clusters(first_offers: DataFrame, max_rounds: int = 50) -> DataFrame:

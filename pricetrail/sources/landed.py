@@ -97,6 +97,31 @@ def broadcast_row_limit(spark: SparkSession, bytes_per_row: int = 64) -> int:
     return value * scale.get(unit, 1) // bytes_per_row
 
 
+# Up to this many pages, spreading bodies over all cores before parsing costs
+# less than parsing them in the few tasks a small file splits into.  Beyond
+# it the page table spans many files and row groups, which already give the
+# scan enough tasks, and bodies are never shuffled for parallelism.
+SMALL_PAGE_SET = 250_000
+
+
+def spread_small(spark: SparkSession, bodies: DataFrame, n_pages: int) -> DataFrame:
+    """Hash-partition a small set of bodies by page_id over all cores."""
+    if 0 < n_pages <= SMALL_PAGE_SET:
+        target = max(1, min(n_pages, spark.sparkContext.defaultParallelism * 2))
+        return bodies.repartition(target, "page_id")
+    return bodies
+
+
+def all_usable_bodies(pages: DataFrame) -> DataFrame:
+    """Usable bodies of the whole table, spread over all cores when the table is small.
+
+    The size check counts fetches on the ``page_id`` column alone.
+    """
+    spark = pages.sparkSession
+    n = pages.select("page_id").count()
+    return spread_small(spark, usable_bodies(pages), n)
+
+
 def bodies_for(pages: DataFrame, page_ids: DataFrame) -> DataFrame:
     """Usable bodies of the given page ids (copies of a fetch may appear more than once).
 
@@ -108,9 +133,10 @@ def bodies_for(pages: DataFrame, page_ids: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     ids = page_ids.select("page_id").filter(F.col("page_id").isNotNull()).distinct()
     ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
-    if ids.count() <= broadcast_row_limit(spark):
+    n = ids.count()
+    if n <= broadcast_row_limit(spark):
         ids = F.broadcast(ids)
-    return usable_bodies(pages).join(ids, "page_id", "left_semi")
+    return spread_small(spark, usable_bodies(pages).join(ids, "page_id", "left_semi"), n)
 
 
 def runs(pages: DataFrame) -> DataFrame:
