@@ -34,7 +34,7 @@ def one(spark, col, value, ddl="v string"):
         ("0.005", Decimal("0.01")),
         ("1.299,99", None),
         ("99,99 zł", None),
-        ("1 299,99", None),
+        ("1\u00a0299,99", None),
         ("", None),
         ("nan", None),
         ("1e3", None),
