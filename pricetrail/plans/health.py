@@ -6,7 +6,7 @@ All reports run on page metadata; only the body-null check reads the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import is_product_url, is_set_url, is_valid_url, run_start
@@ -54,11 +54,12 @@ def fetch_health(kinds: DataFrame) -> DataFrame:
     )
 
 
-def late_fetches(pages: DataFrame, lateness: Column = F.expr("INTERVAL 1 HOUR")) -> DataFrame:
-    """Distinct fetches that arrived at least ``lateness`` after their run started."""
+def late_fetches(pages: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
+    """Distinct fetches that arrived at least ``lateness_seconds`` after their run started."""
     start = run_start(F.col("snapshot_id"))
     meta = pages.select("page_id", "snapshot_id", "url", "fetched_at").distinct()
-    return meta.filter(F.col("fetched_at") >= start + lateness).select(
+    late = F.col("fetched_at") >= start + F.make_dt_interval(secs=F.lit(lateness_seconds))
+    return meta.filter(late).select(
         "page_id",
         "snapshot_id",
         "url",
