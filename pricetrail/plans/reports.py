@@ -505,8 +505,13 @@ def set_cheapest_basket_job(spark: SparkSession, root: str) -> DataFrame:
     return set_cheapest_basket(set_basket_totals(r.matrix, baskets, r.status), r.matrix)
 
 
+UNION_KEYS = ("snapshot_id", "set_url", "name", "brand", "category", "part_id")
+
+
 def union_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
-    return union_snapshots(per_set_wide_tables(_sets(spark, root).comparison))
+    """All sets' wide tables stacked; the job returns the columns every table has."""
+    stacked = union_snapshots(per_set_wide_tables(_sets(spark, root).comparison))
+    return stacked.select(*UNION_KEYS)
 
 
 def name_collision_report_job(spark: SparkSession, root: str) -> DataFrame:
