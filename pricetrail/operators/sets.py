@@ -20,11 +20,22 @@ def set_pages(facts: DataFrame) -> DataFrame:
     return facts.filter(F.exists("tds", lambda t: t["has_input"]))
 
 
-def catalog_entries(facts: DataFrame) -> DataFrame:
-    """One row per declaring cell: page_id, cell_pos, name, part_id (null if not an integer)."""
-    c = set_pages(facts).select(
-        "page_id", F.explode(F.filter("tds", lambda t: t["has_input"])).alias("t")
-    )
+def table_cells(facts: DataFrame) -> DataFrame:
+    """One row (page_id, t) per table cell of each set page.
+
+    Exploding once and persisting the flat rows lets the catalog, cell,
+    error and basket branches read small flat columns instead of each
+    deserialising the nested per-page cell arrays again.
+    """
+    return set_pages(facts).select("page_id", F.explode("tds").alias("t"))
+
+
+def catalog_entries(cells: DataFrame) -> DataFrame:
+    """One row per declaring cell: page_id, cell_pos, name, part_id (null if not an integer).
+
+    Reads the flat rows of ``table_cells``.
+    """
+    c = cells.filter(F.col("t.has_input"))
     return c.select(
         "page_id",
         F.col("t.cell_pos").alias("cell_pos"),
@@ -55,11 +66,9 @@ def set_catalog(entries: DataFrame) -> DataFrame:
     )
 
 
-def cell_entries(facts: DataFrame) -> DataFrame:
-    """One row per basket cell (a cell without an input) of each set page."""
-    c = set_pages(facts).select(
-        "page_id", F.explode(F.filter("tds", lambda t: ~t["has_input"])).alias("t")
-    )
+def cell_entries(cells: DataFrame) -> DataFrame:
+    """One row per basket cell (a cell without an input); reads ``table_cells`` rows."""
+    c = cells.filter(~F.col("t.has_input"))
     pid_raw = unquote(F.col("t.pid"))
     return c.select(
         "page_id",

@@ -9,6 +9,7 @@ remove every row of a failing page and report it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from pricetrail.operators.sets import (
     set_baskets,
     set_catalog,
     set_offers,
+    table_cells,
 )
 from pricetrail.plans.common import union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
@@ -72,14 +74,19 @@ def listing_products(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -
     return listing_tiles(facts.filter(F.col("has_listing")), profile)
 
 
+def flat_cells(facts: DataFrame) -> DataFrame:
+    """Set-page table cells exploded once and persisted for the branches that share them."""
+    return table_cells(facts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def set_catalog_rows(facts: DataFrame) -> DataFrame:
-    entries = catalog_entries(facts)
+    entries = catalog_entries(table_cells(facts))
     good = entries.join(catalog_errors(entries), "page_id", "left_anti")
     return set_catalog(good).select("page_id", "name", "part_id", "cell_pos")
 
 
 def set_cell_rows(facts: DataFrame) -> DataFrame:
-    cells = cell_entries(facts)
+    cells = cell_entries(table_cells(facts))
     return cells.join(first_error(cells), "page_id", "left_anti").drop("error")
 
 
@@ -184,8 +191,9 @@ def page_errors(pages: DataFrame, facts: DataFrame, profile: SiteProfile = DEFAU
         ]
     )
 
-    entries = catalog_entries(facts)
-    cells = cell_entries(facts)
+    flat = flat_cells(facts)
+    entries = catalog_entries(flat)
+    cells = cell_entries(flat)
     offers = set_offers(cells, profile).withColumn("price", parse_price(F.col("price_text")))
     price_err = (
         offers.filter(F.col("error").isNull() & F.col("price").isNull())

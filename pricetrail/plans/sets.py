@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ from pricetrail.operators.sets import (
     set_baskets,
     set_catalog,
     set_offers,
-    set_pages,
     set_status,
+    table_cells,
 )
 from pricetrail.plans.common import fetch_reason, rejects, union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
@@ -109,15 +110,28 @@ def build_set_comparison(
     requests = set_request_urls(set_requests)
     valid = requests.filter("valid").select(F.col("url").alias("set_url"))
     latest = latest_pages(pages)
-    hits = latest.join(valid, latest.url == valid.set_url).drop("url")
+    hits = (
+        latest.join(valid, latest.url == valid.set_url)
+        .drop("url")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     served = hits.filter(F.col("http_status") == 200)
     facts = parse_pages(bodies_for(pages, served), ["title", "tds"], profile)
-
-    entries = catalog_entries(facts)
-    cells = cell_entries(facts)
+    # Page-level columns and the flat cells are read by many branches; both
+    # are derived from the nested facts once and kept.
+    page_info = facts.select(
+        "page_id",
+        "parse_error",
+        "raw_title",
+        F.exists("tds", lambda t: t["has_input"]).alias("is_set"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    flat = table_cells(facts).persist(StorageLevel.MEMORY_AND_DISK)
+
+    entries = catalog_entries(flat)
+    cells = cell_entries(flat)
     offers = set_offers(cells, profile).withColumn("price", parse_price(F.col("price_text")))
 
-    no_catalog = facts.join(set_pages(facts).select("page_id"), "page_id", "left_anti").select(
+    no_catalog = page_info.filter(~F.col("is_set")).select(
         "page_id",
         F.coalesce(F.col("parse_error"), F.lit("no product catalog")).alias("reason"),
     )
@@ -140,22 +154,26 @@ def build_set_comparison(
         )
         .join(parse_bad.select("page_id"), "page_id", "left_anti")
     )
-    page_errors = parse_bad.withColumn("stage", F.lit("parse")).unionByName(
-        price_bad.withColumn("stage", F.lit("price"))
+    page_errors = (
+        parse_bad.withColumn("stage", F.lit("parse"))
+        .unionByName(price_bad.withColumn("stage", F.lit("price")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
-    good_ids = set_pages(facts).select("page_id").join(page_errors, "page_id", "left_anti")
+    good_ids = (
+        page_info.filter("is_set").select("page_id").join(page_errors, "page_id", "left_anti")
+    )
     catalog = set_catalog(entries.join(good_ids, "page_id", "left_semi"))
     good_cells = cells.join(good_ids, "page_id", "left_semi")
     good_offers = offers.join(good_ids, "page_id", "left_semi").drop("error")
     named_all = offer_name_lookup(good_offers, catalog)
-    named = named_priced_offers(named_all.drop("price"))
+    named = named_priced_offers(named_all.drop("price")).persist(StorageLevel.MEMORY_AND_DISK)
     matrix = price_matrix(named)
     cheapest = cheapest_offer(named)
     dearest = most_expensive_offer(named)
     status = set_status(catalog, matrix, good_ids)
 
-    titles = facts.select("page_id", title_label(F.col("raw_title"), profile).alias("title"))
+    titles = page_info.select("page_id", title_label(F.col("raw_title"), profile).alias("title"))
     comparison = (
         served.select("snapshot_id", "set_url", "page_id", F.col("fetched_at").alias("timestamp"))
         .join(attach_extremes(matrix, cheapest, dearest), "page_id")
@@ -178,7 +196,7 @@ def build_set_comparison(
         rejects(hits.filter(F.col("http_status") != 200), DATASET, F.col("set_url"),
                 F.col("set_url"), F.lit("fetch"),
                 fetch_reason(F.col("page_id"), F.col("http_status")), page_id=F.col("page_id")),
-        rejects(served.join(facts.select("page_id"), "page_id", "left_anti"), DATASET,
+        rejects(served.join(page_info.select("page_id"), "page_id", "left_anti"), DATASET,
                 F.col("set_url"), F.col("set_url"), F.lit("fetch"), F.lit("page without body"),
                 page_id=F.col("page_id")),
         rejects(served.join(page_errors, "page_id"), DATASET, F.col("set_url"),
@@ -194,7 +212,7 @@ def build_set_comparison(
         cheapest=cheapest,
         dearest=dearest,
         status=status,
-        baskets=set_baskets(cells.join(set_pages(facts).select("page_id"), "page_id", "left_semi")),
+        baskets=set_baskets(cells),
         facts=facts,
         hits=hits,
         page_errors=page_errors,
