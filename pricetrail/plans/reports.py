@@ -314,14 +314,18 @@ def first_offers_of_product_pages(pages: DataFrame, profile: SiteProfile = DEFAU
     return first_offer_rows(parse_pages(product_bodies(pages, profile), ["offers"], profile))
 
 
-def identity_clusters(first_offers: DataFrame, max_rounds: int = 50) -> DataFrame:
+def identity_clusters(first_offers: DataFrame) -> DataFrame:
     """Connected components of product ids linked by a shared exact name.
 
     Label propagation on the bipartite id-name graph: every id starts with
     its own label, each name takes the smallest label of its ids and each id
-    the smallest label of its names, until no label changes.  Each round is
-    two aggregations and two joins; lineage is cut every few rounds by a
-    checkpoint so long chains stay cheap to plan.
+    the smallest label of its names, until no label changes.  There is no
+    round limit: the loop ends exactly when the labels are stable, which
+    takes at most the graph's diameter in rounds.  Each round is two
+    aggregations (map-side partial minima, so a name shared by very many
+    ids does not gather them in one task) and two joins; lineage is cut
+    every few rounds by a reliable checkpoint so long chains stay cheap to
+    plan and survive lost executors.
     """
     edges = first_offers.select("part_id", "name").filter(
         F.col("part_id").isNotNull() & F.col("name").isNotNull()
@@ -330,7 +334,8 @@ def identity_clusters(first_offers: DataFrame, max_rounds: int = 50) -> DataFram
     labels = first_offers.select("part_id").filter(F.col("part_id").isNotNull()).distinct().withColumn(
         "label", F.col("part_id")
     )
-    for i in range(max_rounds):
+    i = 0
+    while True:
         name_label = edges.join(labels, "part_id").groupBy("name").agg(F.min("label").alias("nl"))
         new = (
             edges.join(name_label, "name")
@@ -343,10 +348,14 @@ def identity_clusters(first_offers: DataFrame, max_rounds: int = 50) -> DataFram
             new = new.checkpoint()
         else:
             new = new.persist()
+        # A full count materialises every partition of the new labels, so
+        # the previous round's copy can be released.
         changed = new.join(labels.withColumnRenamed("label", "old"), "part_id").filter(
             F.col("label") != F.col("old")
-        ).limit(1).count()
+        ).count()
+        labels.unpersist()
         labels = new
+        i += 1
         if changed == 0:
             break
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))

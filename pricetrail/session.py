@@ -11,8 +11,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a local test
-    session, a fresh local folder is created and registered.
+    checkpoint directory).  Only when neither is set and the session runs
+    in local mode (a single machine, as in tests) is a fresh local folder
+    created and registered; on a cluster an unset folder is an error,
+    because a machine-local folder would not survive the loss of an
+    executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +25,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
+                "and intermediate tables"
+            )
         configured = tempfile.mkdtemp(prefix="pricetrail-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

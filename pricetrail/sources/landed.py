@@ -140,17 +140,27 @@ def bodies_for(pages: DataFrame, page_ids: DataFrame) -> DataFrame:
 
 
 def runs(pages: DataFrame) -> DataFrame:
-    """One row per run stamp present in the page table."""
-    return pages.select("snapshot_id").distinct()
+    """One row per run stamp present in the page table.
+
+    Reads only the ``snapshot_id`` column, with map-side partial
+    aggregation, and is kept because every run-by-request grid of a job
+    reads it.
+    """
+    return pages.select("snapshot_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def per_run(runs_df: DataFrame, dim: DataFrame) -> DataFrame:
     """Every run paired with every row of a request dimension.
 
     Used only where a result is defined over the whole run-by-request grid
-    (completeness and missing-fetch reports), so the output is exactly the
-    grid.  The run list has one row per collection run; the planner
-    broadcasts it when its measured size is small and falls back to a
-    partitioned product otherwise.
+    (completeness, page resolution and missing-fetch reports), so the output
+    is exactly the grid and no pair is produced that the result does not
+    hold.  The run list grows with collection time (one row per hourly run),
+    not with the page volume; it is counted and broadcast when it fits the
+    session's broadcast threshold, so the request side is never shuffled.
+    Beyond that the planner's partitioned product applies.
     """
+    spark = dim.sparkSession
+    if runs_df.count() <= broadcast_row_limit(spark):
+        runs_df = F.broadcast(runs_df)
     return dim.crossJoin(runs_df)
