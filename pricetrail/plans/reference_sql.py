@@ -90,7 +90,8 @@ _OFFER_TAG = (
     "js_product-offer\"([^>]*)>'"
 )
 
-BASKET_SNAPSHOT_SQL = f"""
+# Requests, first-offer products and the per-name dedupe shared by the basket queries.
+_BASKET_CTES = f"""
 WITH req AS (
   SELECT basket_name, CAST(i AS INTEGER) AS item_pos, urls[i] AS url, len(urls) AS n_requested
   FROM watchlists, generate_series(1, len(urls)) AS t(i)
@@ -134,9 +135,173 @@ WITH req AS (
     SELECT *, row_number() OVER (PARTITION BY snapshot_id, basket_name, name ORDER BY item_pos DESC) AS k
     FROM rows) WHERE k = 1
 )
+"""
+
+BASKET_SNAPSHOT_SQL = _BASKET_CTES + """
 SELECT snapshot_id, basket_name, name, price, part_id, category, brand, shop_name, shop_id,
   CASE WHEN count(*) OVER (PARTITION BY snapshot_id, basket_name) = n_requested
     THEN 'ok' ELSE 'missing_products' END AS status,
   max(fetched_at) OVER (PARTITION BY snapshot_id, basket_name) AS timestamp
 FROM kept
 """
+
+REQUEST_VALIDATE_SQL = f"""
+SELECT basket_name, CAST(i AS INTEGER) AS item_pos, urls[i] AS url,
+  coalesce(regexp_matches(urls[i], {_VALID_URL}), false) AS valid,
+  CASE WHEN regexp_matches(urls[i], {_VALID_URL}) THEN urls[i] || ';0280-0.htm' END AS fetch_url
+FROM watchlists, generate_series(1, len(urls)) AS t(i)
+"""
+
+PAGE_SCAN_SQL = f"""
+WITH req AS (
+  SELECT basket_name, CAST(i AS INTEGER) AS item_pos, urls[i] || ';0280-0.htm' AS fetch_url
+  FROM watchlists, generate_series(1, len(urls)) AS t(i)
+  WHERE regexp_matches(urls[i], {_VALID_URL})
+), latest AS (
+  SELECT snapshot_id, url, page_id, http_status, html IS NOT NULL AS has_body,
+    row_number() OVER (PARTITION BY snapshot_id, url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM (SELECT DISTINCT * FROM fetched_pages)
+), runs AS (SELECT DISTINCT snapshot_id FROM fetched_pages)
+SELECT r.snapshot_id, q.basket_name, q.item_pos, q.fetch_url, l.page_id, l.http_status,
+  coalesce(l.http_status = 200 AND l.has_body, false) AS usable
+FROM runs r CROSS JOIN req q
+LEFT JOIN latest l ON l.rn = 1 AND l.snapshot_id = r.snapshot_id AND l.url = q.fetch_url
+"""
+
+# Per run and build: kept rows and their total, over the whole run-by-build grid.
+_BASKET_GRID = _BASKET_CTES + """
+, found AS (
+  SELECT snapshot_id, basket_name, count(*) AS n_found, sum(price) AS total
+  FROM kept GROUP BY snapshot_id, basket_name
+), grid AS (
+  SELECT r.snapshot_id, w.basket_name, CAST(len(w.urls) AS BIGINT) AS n_requested,
+    CAST(coalesce(f.n_found, 0) AS BIGINT) AS n_found,
+    CAST(f.total AS DECIMAL(22,2)) AS total
+  FROM (SELECT DISTINCT snapshot_id FROM fetched_pages) r CROSS JOIN watchlists w
+  LEFT JOIN found f ON f.snapshot_id = r.snapshot_id AND f.basket_name = w.basket_name
+)
+"""
+
+BASKET_STATUS_SQL = _BASKET_GRID + """
+SELECT snapshot_id, basket_name, n_requested, n_found,
+  CASE WHEN n_found = n_requested THEN 'ok' ELSE 'missing_products' END AS status
+FROM grid
+"""
+
+BASKET_TOTAL_HISTORY_SQL = _BASKET_GRID + """
+SELECT snapshot_id, basket_name, n_found AS n_items, total,
+  CASE WHEN n_found = n_requested THEN 'ok' ELSE 'missing_products' END AS status
+FROM grid
+"""
+
+BASKET_COMPLETENESS_TREND_SQL = _BASKET_GRID + """
+SELECT snapshot_id, CAST(count(*) AS BIGINT) AS n_baskets,
+  CAST(count(*) FILTER (WHERE n_found = n_requested) AS BIGINT) AS n_ok,
+  CAST(count(*) FILTER (WHERE n_found = n_requested) AS DOUBLE) / count(*) AS share_ok
+FROM grid GROUP BY snapshot_id
+"""
+
+# Distinct usable product pages with their offer tags.
+_PRODUCT_PAGES = f"""
+WITH pp AS (
+  SELECT DISTINCT snapshot_id, page_id, url, fetched_at,
+    regexp_extract_all(html, {_OFFER_TAG}, 1) AS tags
+  FROM fetched_pages
+  WHERE http_status = 200 AND html IS NOT NULL AND url LIKE '%;0280-0.htm'
+)
+"""
+
+# Per run and product URL: the latest usable page, priced by a complete first offer.
+_LISTED = _PRODUCT_PAGES + f"""
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_id, url ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM pp) WHERE rn = 1
+), first AS (
+  SELECT *, tags[1] AS t1,
+    list_bool_and(list_transform(tags, lambda t: regexp_matches(t, ' data-shopurl="') AND regexp_matches(t, ' data-price="'))) AS later_ok
+  FROM latest WHERE len(tags) > 0
+), product AS (
+  SELECT snapshot_id, url, page_id, fetched_at, later_ok,
+    {_attr('t1', 'data-gaproductname')} AS raw_name,
+    {_attr('t1', 'data-price')} AS price_raw,
+    {_attr('t1', 'data-productid')} AS part_id,
+    {_attr('t1', 'data-brand')} AS brand,
+    {_attr('t1', 'data-gacategoryname')} AS category,
+    {_attr('t1', 'data-shopurl')} AS shop_name,
+    {_attr('t1', 'data-shop')} AS shop_id
+  FROM first
+), listed AS (
+  SELECT *, {_price('price_raw')} AS price FROM product
+  WHERE later_ok AND raw_name IS NOT NULL AND price_raw IS NOT NULL AND part_id IS NOT NULL
+    AND brand IS NOT NULL AND category IS NOT NULL AND shop_name IS NOT NULL AND shop_id IS NOT NULL
+)
+"""
+
+_HISTORY = _LISTED + """
+, history AS (
+  SELECT * FROM (
+    SELECT snapshot_id, part_id, url, price, shop_name, fetched_at,
+      row_number() OVER (PARTITION BY snapshot_id, part_id ORDER BY fetched_at DESC, page_id DESC) AS k
+    FROM listed WHERE price IS NOT NULL) WHERE k = 1
+)
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = _HISTORY + """
+SELECT snapshot_id, part_id, url, price, shop_name, fetched_at FROM history
+"""
+
+PRICE_CHANGE_EVENTS_SQL = _HISTORY + """
+SELECT part_id, snapshot_id, prev_snapshot_id, prev_price, price,
+  CAST(price - prev_price AS DECIMAL(13,2)) AS change
+FROM (
+  SELECT part_id, snapshot_id, price,
+    lag(snapshot_id) OVER (PARTITION BY part_id ORDER BY snapshot_id) AS prev_snapshot_id,
+    lag(price) OVER (PARTITION BY part_id ORDER BY snapshot_id) AS prev_price
+  FROM history)
+WHERE prev_price IS NOT NULL AND price <> prev_price
+"""
+
+DAILY_PRICE_SUMMARY_SQL = _HISTORY + """
+SELECT part_id, CAST(strptime(snapshot_id, '%Y_%m_%d_%H_%M_%S') AS DATE) AS day,
+  CAST(count(*) AS BIGINT) AS n_runs, min(price) AS min_price, max(price) AS max_price,
+  avg(CAST(price AS DOUBLE)) AS avg_price
+FROM history GROUP BY 1, 2
+"""
+
+SHOP_BEST_OFFER_SHARE_SQL = _LISTED + """
+, led AS (SELECT DISTINCT snapshot_id, url, shop_name FROM listed WHERE price IS NOT NULL)
+SELECT snapshot_id, shop_name, CAST(count(DISTINCT url) AS BIGINT) AS n_products,
+  count(DISTINCT url) / (SELECT count(DISTINCT l2.url) FROM led l2 WHERE l2.snapshot_id = led.snapshot_id) AS share
+FROM led GROUP BY snapshot_id, shop_name
+"""
+
+# Every offer of every distinct usable product page, with its parsed price.
+_OFFERS = _PRODUCT_PAGES + f"""
+, tagged AS (
+  SELECT page_id, fetched_at, CAST(i AS INTEGER) AS offer_pos, tags[i] AS t, len(tags) AS n
+  FROM pp, generate_series(1, len(tags)) AS g(i)
+), offers AS (
+  SELECT page_id, fetched_at, offer_pos, n,
+    {_attr('t', 'data-productid')} AS part_id,
+    {_price(_attr('t', 'data-price'))} AS price
+  FROM tagged
+)
+"""
+
+HOURLY_MIN_PRICE_SQL = _OFFERS + """
+SELECT date_trunc('hour', fetched_at) AS window_start, part_id, min(price) AS min_price,
+  CAST(count(DISTINCT page_id) AS BIGINT) AS n_pages, CAST(count(*) AS BIGINT) AS n_offers
+FROM (SELECT DISTINCT * FROM offers) WHERE price IS NOT NULL GROUP BY 1, 2
+"""
+
+OFFER_SPREAD_SQL = _OFFERS + """
+, per_page AS (
+  SELECT DISTINCT page_id, offer_pos, n, price FROM offers
+)
+SELECT page_id, CAST(max(n) AS BIGINT) AS n_offers, CAST(count(price) AS BIGINT) AS n_priced,
+  min(price) AS min_price, max(price) AS max_price,
+  max(price) FILTER (WHERE offer_pos = 1) AS first_price,
+  max(price) FILTER (WHERE offer_pos = 1) = min(price) AS first_is_cheapest
+FROM per_page GROUP BY page_id
+"""

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from pricetrail.plans import baskets, health
+from pricetrail.plans import baskets, health, prices, reports
 from pricetrail.plans import reference_sql as ref
 
 TABLES = ("watchlists", "category_seeds", "set_requests", "fetched_pages")
@@ -20,14 +20,32 @@ CASES = {
     "late_fetch_report": (health.late_fetch_report_job, ref.LATE_FETCH_REPORT_SQL),
     "duplicate_landing_report": (health.duplicate_landing_report_job, ref.DUPLICATE_LANDING_REPORT_SQL),
     "missing_fetch_report": (health.missing_fetch_report_job, ref.MISSING_FETCH_REPORT_SQL),
+    "request_validate": (baskets.request_validate_job, ref.REQUEST_VALIDATE_SQL),
+    "page_scan": (baskets.page_scan_job, ref.PAGE_SCAN_SQL),
+    "basket_status": (baskets.basket_status_job, ref.BASKET_STATUS_SQL),
+    "basket_total_history": (reports.basket_total_history_job, ref.BASKET_TOTAL_HISTORY_SQL),
+    "basket_completeness_trend": (
+        reports.basket_completeness_trend_job,
+        ref.BASKET_COMPLETENESS_TREND_SQL,
+    ),
+    "product_price_history": (prices.product_price_history_job, ref.PRODUCT_PRICE_HISTORY_SQL),
+    "price_change_events": (prices.price_change_events_job, ref.PRICE_CHANGE_EVENTS_SQL),
+    "daily_price_summary": (prices.daily_price_summary_job, ref.DAILY_PRICE_SUMMARY_SQL),
+    "shop_best_offer_share": (prices.shop_best_offer_share_job, ref.SHOP_BEST_OFFER_SHARE_SQL),
+    "hourly_min_price": (prices.hourly_min_price_job, ref.HOURLY_MIN_PRICE_SQL),
+    "offer_spread": (prices.offer_spread_job, ref.OFFER_SPREAD_SQL),
 }
 
 
 def norm(v):
     if isinstance(v, Decimal):
         return str(v.quantize(Decimal("0.01")))
+    if isinstance(v, float):
+        return round(v, 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
     return v
 
 
