@@ -284,6 +284,7 @@ _OFFERS = _PRODUCT_PAGES + f"""
 ), offers AS (
   SELECT page_id, fetched_at, offer_pos, n,
     {_attr('t', 'data-productid')} AS part_id,
+    {_attr('t', 'data-shopurl')} AS shop_name,
     {_price(_attr('t', 'data-price'))} AS price
   FROM tagged
 )
@@ -305,3 +306,104 @@ SELECT page_id, CAST(max(n) AS BIGINT) AS n_offers, CAST(count(price) AS BIGINT)
   max(price) FILTER (WHERE offer_pos = 1) = min(price) AS first_is_cheapest
 FROM per_page GROUP BY page_id
 """
+
+SHOP_PRICE_INDEX_SQL = _OFFERS + """
+, priced AS (
+  SELECT *, min(price) OVER (PARTITION BY page_id) AS page_min FROM offers WHERE price IS NOT NULL
+)
+SELECT shop_name, CAST(count(*) AS BIGINT) AS n_offers,
+  avg(CAST(price AS DOUBLE) / CAST(page_min AS DOUBLE)) AS mean_ratio,
+  CAST(count(*) FILTER (WHERE price = page_min) AS BIGINT) AS n_cheapest
+FROM priced WHERE page_min > 0 GROUP BY shop_name
+"""
+
+PRODUCT_TOP_SHOPS_SQL = _OFFERS + """
+, best AS (
+  SELECT part_id, shop_name, min(price) AS best_price FROM offers WHERE price IS NOT NULL GROUP BY 1, 2
+)
+SELECT part_id, CAST(rank AS INTEGER) AS rank, shop_name, best_price FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY part_id ORDER BY best_price, shop_name ASC NULLS FIRST) AS rank
+  FROM best)
+WHERE rank <= 3
+"""
+
+# First offers of every distinct usable product page (not only the latest per run).
+_ALL_FIRST = _PRODUCT_PAGES + f"""
+, first AS (
+  SELECT *, tags[1] AS t1,
+    list_bool_and(list_transform(tags, lambda t: regexp_matches(t, ' data-shopurl="') AND regexp_matches(t, ' data-price="'))) AS later_ok
+  FROM pp WHERE len(tags) > 0
+), product AS (
+  SELECT page_id, later_ok,
+    {_attr('t1', 'data-gaproductname')} AS raw_name,
+    {_attr('t1', 'data-price')} AS price_raw,
+    {_attr('t1', 'data-productid')} AS part_id,
+    {_attr('t1', 'data-brand')} AS brand,
+    {_attr('t1', 'data-gacategoryname')} AS category,
+    {_attr('t1', 'data-shopurl')} AS shop_name,
+    {_attr('t1', 'data-shop')} AS shop_id
+  FROM first
+), complete AS (
+  SELECT *, CASE WHEN strpos(raw_name, '/') > 0 THEN split_part(raw_name, '/', 2) ELSE raw_name END AS name
+  FROM product
+  WHERE later_ok AND raw_name IS NOT NULL AND price_raw IS NOT NULL AND part_id IS NOT NULL
+    AND brand IS NOT NULL AND category IS NOT NULL AND shop_name IS NOT NULL AND shop_id IS NOT NULL
+)
+"""
+
+NAME_COLLISION_REPORT_SQL = _ALL_FIRST + """
+SELECT name, CAST(count(DISTINCT part_id) AS BIGINT) AS n_ids, list_sort(list(DISTINCT part_id)) AS ids
+FROM complete GROUP BY name HAVING count(DISTINCT part_id) > 1
+"""
+
+_RUN_START = "strptime({x}, '%Y_%m_%d_%H_%M_%S')"
+
+PRODUCT_PRICE_TREND_SQL = _HISTORY + f"""
+, t0 AS (SELECT min({_RUN_START.format(x='snapshot_id')}) AS first_run FROM fetched_pages)
+, pts AS (
+  SELECT part_id, CAST(price AS DOUBLE) AS y,
+    (epoch({_RUN_START.format(x='snapshot_id')}) - epoch(first_run)) / 86400.0 AS t
+  FROM history, t0
+)
+SELECT part_id, CAST(count(*) AS BIGINT) AS n_points, regr_slope(y, t) AS slope_per_day,
+  regr_intercept(y, t) AS intercept,
+  CASE WHEN var_pop(y) > 0 THEN regr_r2(y, t) END AS r2
+FROM pts GROUP BY part_id HAVING count(*) >= 2
+"""
+
+SNAPSHOT_DIFF_SQL = _BASKET_CTES + """
+, run_list AS (
+  SELECT snapshot_id, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS prev
+  FROM (SELECT DISTINCT snapshot_id FROM fetched_pages)
+), pairs AS (SELECT * FROM run_list WHERE prev IS NOT NULL)
+, now_rows AS (
+  SELECT p.snapshot_id, k.basket_name, k.name, k.price FROM pairs p JOIN kept k ON k.snapshot_id = p.snapshot_id
+), before_rows AS (
+  SELECT p.snapshot_id, k.basket_name, k.name, k.price FROM pairs p JOIN kept k ON k.snapshot_id = p.prev
+)
+SELECT coalesce(n.basket_name, b.basket_name) AS basket_name,
+  coalesce(n.snapshot_id, b.snapshot_id) AS snapshot_id,
+  coalesce(n.name, b.name) AS name,
+  CASE WHEN b.name IS NULL THEN 'added' WHEN n.name IS NULL THEN 'removed' ELSE 'repriced' END AS change,
+  b.price AS old_price, n.price AS new_price
+FROM now_rows n FULL OUTER JOIN before_rows b
+  ON n.snapshot_id = b.snapshot_id AND n.basket_name = b.basket_name AND n.name = b.name
+WHERE n.name IS NULL OR b.name IS NULL OR n.price <> b.price
+"""
+
+BASKET_PRICE_FORECAST_SQL = _BASKET_GRID + f"""
+, span AS (
+  SELECT min({_RUN_START.format(x='snapshot_id')}) AS first_run, max({_RUN_START.format(x='snapshot_id')}) AS last_run
+  FROM fetched_pages
+), pts AS (
+  SELECT basket_name, CAST(total AS DOUBLE) AS y,
+    (epoch({_RUN_START.format(x='snapshot_id')}) - epoch(first_run)) / 3600.0 AS t,
+    (epoch(last_run) - epoch(first_run)) / 3600.0 AS t_last
+  FROM grid, span WHERE n_found = n_requested AND total IS NOT NULL
+)
+SELECT basket_name, CAST(count(*) AS BIGINT) AS n_points, regr_slope(y, t) AS slope_per_hour,
+  regr_intercept(y, t) AS intercept,
+  regr_intercept(y, t) + regr_slope(y, t) * (max(t_last) + 24) AS forecast
+FROM pts GROUP BY basket_name HAVING count(*) >= 2
+"""

@@ -50,3 +50,28 @@ def test_clusters_match_union_find(spark):
     df = spark.createDataFrame(pairs, "part_id string, name string")
     got = {r.part_id: (r.cluster_id, r.cluster_size) for r in identity_clusters(df).collect()}
     assert got == union_find_clusters(pairs)
+
+
+def test_name_collisions_on_product_pages(spark):
+    from pricetrail.plans.prices import name_collisions
+    from pricetrail.plans.reports import first_offers_of_product_pages
+
+    from pages import PAGES_DDL, offer_div, page_row, product_page
+
+    # Made-up pages: ids 1 and 2 share a name, id 3 has its own, and id 4
+    # repeats the shared name only on a page whose first offer is incomplete.
+    u = "https://porownaj.example/{};0280-0.htm"
+    rows = [
+        page_row("2026_03_02_00_00_00", 1, u.format(1), product_page(offer_div("1", "Dysk X", "10", "a"))),
+        page_row("2026_03_02_00_00_00", 2, u.format(2), product_page(offer_div("2", "Dysk X", "11", "a"))),
+        page_row("2026_03_02_00_00_00", 3, u.format(3), product_page(offer_div("3", "Dysk Y", "12", "a"))),
+        page_row(
+            "2026_03_02_00_00_00",
+            4,
+            u.format(4),
+            product_page(offer_div("4", "Dysk X", "13", "a", drop=("data-brand",))),
+        ),
+    ]
+    pages = spark.createDataFrame(rows, PAGES_DDL)
+    out = [(r.name, r.n_ids, list(r.ids)) for r in name_collisions(first_offers_of_product_pages(pages)).collect()]
+    assert out == [("Dysk X", 2, ["1", "2"])]

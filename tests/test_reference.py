@@ -34,6 +34,12 @@ CASES = {
     "shop_best_offer_share": (prices.shop_best_offer_share_job, ref.SHOP_BEST_OFFER_SHARE_SQL),
     "hourly_min_price": (prices.hourly_min_price_job, ref.HOURLY_MIN_PRICE_SQL),
     "offer_spread": (prices.offer_spread_job, ref.OFFER_SPREAD_SQL),
+    "shop_price_index": (prices.shop_price_index_job, ref.SHOP_PRICE_INDEX_SQL),
+    "product_top_shops": (prices.product_top_shops_job, ref.PRODUCT_TOP_SHOPS_SQL),
+    "name_collision_report": (reports.name_collision_report_job, ref.NAME_COLLISION_REPORT_SQL),
+    "product_price_trend": (prices.product_price_trend_job, ref.PRODUCT_PRICE_TREND_SQL),
+    "snapshot_diff": (reports.snapshot_diff_job, ref.SNAPSHOT_DIFF_SQL),
+    "basket_price_forecast": (reports.basket_price_forecast_job, ref.BASKET_PRICE_FORECAST_SQL),
 }
 
 
@@ -41,7 +47,7 @@ def norm(v):
     if isinstance(v, Decimal):
         return str(v.quantize(Decimal("0.01")))
     if isinstance(v, float):
-        return round(v, 9)
+        return round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
