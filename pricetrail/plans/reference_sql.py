@@ -407,3 +407,80 @@ SELECT basket_name, CAST(count(*) AS BIGINT) AS n_points, regr_slope(y, t) AS sl
   regr_intercept(y, t) + regr_slope(y, t) * (max(t_last) + 24) AS forecast
 FROM pts GROUP BY basket_name HAVING count(*) >= 2
 """
+
+# Every distinct usable page (status 200 with a body), whatever its URL, with its offer tags.
+_USABLE_PAGES = f"""
+WITH pg AS (
+  SELECT DISTINCT page_id, regexp_extract_all(html, {_OFFER_TAG}, 1) AS tags
+  FROM fetched_pages WHERE http_status = 200 AND html IS NOT NULL
+), tagged AS (
+  SELECT page_id, CAST(i AS INTEGER) AS offer_pos, tags[i] AS t FROM pg, generate_series(1, len(tags)) AS g(i)
+), attrs AS (
+  SELECT page_id, offer_pos,
+    {_attr('t', 'data-gaproductname')} AS raw_name,
+    {_attr('t', 'data-price')} AS price_raw,
+    {_attr('t', 'data-productid')} AS part_id,
+    {_attr('t', 'data-brand')} AS brand,
+    {_attr('t', 'data-gacategoryname')} AS category,
+    {_attr('t', 'data-shopurl')} AS shop_name,
+    {_attr('t', 'data-shop')} AS shop_id
+  FROM tagged
+), extracted AS (
+  SELECT page_id, offer_pos,
+    CASE WHEN strpos(raw_name, '/') > 0 THEN split_part(raw_name, '/', 2) ELSE raw_name END AS name,
+    raw_name, price_raw, part_id, brand, category, shop_name, shop_id
+  FROM attrs
+)
+"""
+
+OFFER_EXTRACT_SQL = _USABLE_PAGES + """
+SELECT page_id, offer_pos, name, price_raw, part_id, brand, category, shop_name, shop_id FROM extracted
+"""
+
+OFFER_LADDER_SQL = _USABLE_PAGES + """
+SELECT page_id, CAST(count(*) AS INTEGER) AS n_offers,
+  list({'offer_pos': offer_pos, 'shop_name': shop_name, 'price_raw': price_raw} ORDER BY offer_pos) AS offers
+FROM extracted GROUP BY page_id
+"""
+
+FIRST_OFFER_SQL = _USABLE_PAGES + """
+, checks AS (
+  SELECT page_id, bool_and(shop_name IS NOT NULL AND price_raw IS NOT NULL) AS later_ok FROM extracted GROUP BY page_id
+)
+SELECT e.page_id, e.name, e.price_raw, e.part_id, e.brand, e.category, e.shop_name, e.shop_id
+FROM extracted e JOIN checks c USING (page_id)
+WHERE e.offer_pos = 1 AND c.later_ok AND e.raw_name IS NOT NULL AND e.price_raw IS NOT NULL
+  AND e.part_id IS NOT NULL AND e.brand IS NOT NULL AND e.category IS NOT NULL
+  AND e.shop_name IS NOT NULL AND e.shop_id IS NOT NULL
+"""
+
+PAGE_TITLES_SQL = """
+WITH t AS (
+  SELECT DISTINCT page_id,
+    CASE WHEN regexp_matches(html, '<title[^>]*>') THEN
+      replace(replace(replace(replace(replace(regexp_extract(html, '<title[^>]*>([^<]*)', 1),
+        '&quot;', '"'), '&#39;', ''''), '&lt;', '<'), '&gt;', '>'), '&amp;', '&') END AS raw_title
+  FROM fetched_pages WHERE html IS NOT NULL
+)
+SELECT page_id, raw_title,
+  regexp_replace(split_part(raw_title, '-', 1), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS title
+FROM t
+"""
+
+CATEGORY_PAGE_PLAN_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT snapshot_id, url, http_status, html,
+      row_number() OVER (PARTITION BY snapshot_id, url ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM fetched_pages)) WHERE rn = 1
+), seed AS (
+  SELECT l.snapshot_id, s.category_name, s.url,
+    TRY_CAST(trim(regexp_extract(l.html,
+      '<input class="js_pagination-top-input" data-pagecount="([^"]*)"', 1)) AS BIGINT) AS n
+  FROM category_seeds s JOIN latest l ON l.url = s.url
+  WHERE l.http_status = 200 AND l.html IS NOT NULL
+)
+SELECT snapshot_id, category_name, CAST(i AS INTEGER) AS page_no,
+  CASE WHEN i = 0 THEN url ELSE url || ';0020-30-0-0-' || CAST(i AS VARCHAR) || '.htm' END AS url
+FROM seed, generate_series(0, n - 1) AS g(i) WHERE n >= 1
+"""

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from pricetrail.plans import baskets, health, prices, reports
+from pricetrail.plans import baskets, categories, health, pages, prices, reports
 from pricetrail.plans import reference_sql as ref
 
 TABLES = ("watchlists", "category_seeds", "set_requests", "fetched_pages")
@@ -40,10 +40,20 @@ CASES = {
     "product_price_trend": (prices.product_price_trend_job, ref.PRODUCT_PRICE_TREND_SQL),
     "snapshot_diff": (reports.snapshot_diff_job, ref.SNAPSHOT_DIFF_SQL),
     "basket_price_forecast": (reports.basket_price_forecast_job, ref.BASKET_PRICE_FORECAST_SQL),
+    "offer_extract": (pages.offer_extract_job, ref.OFFER_EXTRACT_SQL),
+    "offer_ladder": (pages.offer_ladder_job, ref.OFFER_LADDER_SQL),
+    "first_offer": (pages.first_offer_job, ref.FIRST_OFFER_SQL),
+    "page_titles": (pages.page_titles_job, ref.PAGE_TITLES_SQL),
+    "category_page_plan": (categories.category_page_plan_job, ref.CATEGORY_PAGE_PLAN_SQL),
 }
 
 
 def norm(v):
+    """Plain comparable values; structs (rows or dicts) and lists become tuples."""
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     if isinstance(v, Decimal):
         return str(v.quantize(Decimal("0.01")))
     if isinstance(v, float):
