@@ -32,6 +32,7 @@ from pricetrail.sources.landed import (
     PAGES,
     WATCHLISTS,
     bodies_for,
+    broadcast_if_small,
     latest_pages,
     per_run,
     read_table,
@@ -108,7 +109,9 @@ class BasketResult:
 def request_hits(validated: DataFrame, pages: DataFrame) -> DataFrame:
     """Valid requests joined to the page that serves them in each run (pages that exist)."""
     latest = latest_pages(pages)
-    req = validated.filter("valid").select("basket_name", "item_pos", "url", "fetch_url")
+    req = broadcast_if_small(
+        validated.filter("valid").select("basket_name", "item_pos", "url", "fetch_url")
+    )
     return latest.select(
         "snapshot_id",
         F.col("url").alias("fetch_url"),

@@ -33,7 +33,7 @@ from pricetrail.sources.landed import (
     PAGES,
     WATCHLISTS,
     bodies_for,
-    broadcast_row_limit,
+    broadcast_if_small,
     latest_pages,
     read_table,
 )
@@ -64,10 +64,7 @@ def offer_pairs(
 ) -> DataFrame:
     """(snapshot_id, basket_name, product, shop_name, price): every shop offering
     each product of each build in each run, with its cheapest parseable price."""
-    spark = pages.sparkSession
-    wanted = build_products(watchlists, profile).persist(StorageLevel.MEMORY_AND_DISK)
-    if wanted.count() <= broadcast_row_limit(spark, bytes_per_row=256):
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(build_products(watchlists, profile))
     served = (
         latest_pages(pages)
         .filter(F.col("http_status") == 200)

@@ -50,6 +50,7 @@ from pricetrail.sources.landed import (
     PAGES,
     SET_REQUESTS,
     bodies_for,
+    broadcast_if_small,
     latest_pages,
     per_run,
     read_table,
@@ -108,7 +109,7 @@ def build_set_comparison(
     set_requests: DataFrame, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 ) -> SetResult:
     requests = set_request_urls(set_requests)
-    valid = requests.filter("valid").select(F.col("url").alias("set_url"))
+    valid = broadcast_if_small(requests.filter("valid").select(F.col("url").alias("set_url")))
     latest = latest_pages(pages)
     hits = (
         latest.join(valid, latest.url == valid.set_url)

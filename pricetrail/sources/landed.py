@@ -97,6 +97,21 @@ def broadcast_row_limit(spark: SparkSession, bytes_per_row: int = 64) -> int:
     return value * scale.get(unit, 1) // bytes_per_row
 
 
+def broadcast_if_small(df: DataFrame, bytes_per_row: int = 256) -> DataFrame:
+    """Persist and count a request-sized table; mark it for broadcast when it fits.
+
+    Request tables (build entries, seeds, set URLs) are small next to the
+    page table but grow with the number of users, so the broadcast is
+    decided on their measured row count against the session's threshold.
+    Beyond it the planner's partitioned join applies, where adaptive
+    execution splits partitions skewed by a URL that many builds request.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() <= broadcast_row_limit(df.sparkSession, bytes_per_row):
+        return F.broadcast(df)
+    return df
+
+
 # Up to this many pages, spreading bodies over all cores before parsing costs
 # less than parsing them in the few tasks a small file splits into.  Beyond
 # it the page table spans many files and row groups, which already give the
