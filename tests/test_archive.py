@@ -135,3 +135,18 @@ def test_streaming_basket_snapshot_matches_batch(spark, data_dir, scratch_dir):
     batch = build_basket_snapshot(watchlists, pages).snapshot
     cols = [c for c in batch.columns if c != "offers"]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+def test_current_price_upsert_merges_runs_in_order_and_is_idempotent(spark, data_dir, scratch_dir):
+    from pricetrail.plans.archive import current_price_upsert, current_prices_batch, usable_product_rows
+
+    pages = read_table(spark, small(data_dir), "fetched_pages")
+    table = os.path.join(scratch_dir, "current")
+    merged = sorted(current_price_upsert(spark, pages, table, runs_per_batch=2).collect())
+    # The same runs merged again change nothing.
+    again = sorted(current_price_upsert(spark, pages, table, runs_per_batch=3).collect())
+    assert merged == again
+    # Merging run after run ends where one pass over all runs ends.
+    one_pass = sorted(current_prices_batch(usable_product_rows(pages)).collect())
+    assert [tuple(r) for r in merged] == [tuple(r) for r in one_pass]
+    assert len({r.part_id for r in merged}) == len(merged)
