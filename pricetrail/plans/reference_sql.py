@@ -262,6 +262,18 @@ FROM (
 WHERE prev_price IS NOT NULL AND price <> prev_price
 """
 
+# Alerts at the default threshold of 5%, compared exactly in decimals.
+PRICE_DROP_ALERTS_SQL = _HISTORY + """
+SELECT part_id, snapshot_id, prev_snapshot_id, prev_price, price,
+  1 - CAST(price AS DOUBLE) / CAST(prev_price AS DOUBLE) AS "drop"
+FROM (
+  SELECT part_id, snapshot_id, price,
+    lag(snapshot_id) OVER (PARTITION BY part_id ORDER BY snapshot_id) AS prev_snapshot_id,
+    lag(price) OVER (PARTITION BY part_id ORDER BY snapshot_id) AS prev_price
+  FROM history)
+WHERE prev_price IS NOT NULL AND price <= prev_price * 0.95
+"""
+
 DAILY_PRICE_SUMMARY_SQL = _HISTORY + """
 SELECT part_id, CAST(strptime(snapshot_id, '%Y_%m_%d_%H_%M_%S') AS DATE) AS day,
   CAST(count(*) AS BIGINT) AS n_runs, min(price) AS min_price, max(price) AS max_price,
@@ -335,7 +347,7 @@ _ALL_FIRST = _PRODUCT_PAGES + f"""
     list_bool_and(list_transform(tags, lambda t: regexp_matches(t, ' data-shopurl="') AND regexp_matches(t, ' data-price="'))) AS later_ok
   FROM pp WHERE len(tags) > 0
 ), product AS (
-  SELECT page_id, later_ok,
+  SELECT snapshot_id, page_id, fetched_at, later_ok,
     {_attr('t1', 'data-gaproductname')} AS raw_name,
     {_attr('t1', 'data-price')} AS price_raw,
     {_attr('t1', 'data-productid')} AS part_id,
@@ -357,6 +369,17 @@ SELECT name, CAST(count(DISTINCT part_id) AS BIGINT) AS n_ids, list_sort(list(DI
 FROM complete GROUP BY name HAVING count(DISTINCT part_id) > 1
 """
 
+# Runs merged in order, the latest run winning per product; within a run the
+# latest fetch (ties: larger page_id).  The same as the newest priced page overall.
+CURRENT_PRICE_UPSERT_SQL = _ALL_FIRST + f"""
+, priced AS (SELECT *, {_price('price_raw')} AS price FROM complete)
+SELECT part_id, name, price, shop_name, shop_id, snapshot_id, fetched_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY part_id ORDER BY snapshot_id DESC, fetched_at DESC, page_id DESC) AS k
+  FROM priced WHERE price IS NOT NULL)
+WHERE k = 1
+"""
+
 _RUN_START = "strptime({x}, '%Y_%m_%d_%H_%M_%S')"
 
 PRODUCT_PRICE_TREND_SQL = _HISTORY + f"""

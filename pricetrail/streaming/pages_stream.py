@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,9 +182,10 @@ def price_drop_alerts(history: DataFrame, threshold: float = 0.05) -> DataFrame:
         F.lag("price").over(w).alias("prev_price"),
         "price",
     )
+    # Compared in decimals, so a drop of exactly the threshold alerts.
+    keep = Decimal(str(round(1 - threshold, 12)))
     return prev.filter(
-        F.col("prev_price").isNotNull()
-        & (F.col("price") <= F.col("prev_price") * F.lit(1 - threshold))
+        F.col("prev_price").isNotNull() & (F.col("price") <= F.col("prev_price") * F.lit(keep))
     ).withColumn(
         "drop", (F.lit(1.0) - F.col("price").cast("double") / F.col("prev_price").cast("double"))
     )

@@ -9,8 +9,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from pricetrail.plans import baskets, categories, health, pages, prices, reports
+from pricetrail.plans import archive, baskets, categories, health, pages, prices, reports
 from pricetrail.plans import reference_sql as ref
+from pricetrail.streaming.pages_stream import price_drop_alerts
 
 TABLES = ("watchlists", "category_seeds", "set_requests", "fetched_pages")
 
@@ -45,6 +46,11 @@ CASES = {
     "first_offer": (pages.first_offer_job, ref.FIRST_OFFER_SQL),
     "page_titles": (pages.page_titles_job, ref.PAGE_TITLES_SQL),
     "category_page_plan": (categories.category_page_plan_job, ref.CATEGORY_PAGE_PLAN_SQL),
+    "current_price_upsert": (archive.current_price_upsert_job, ref.CURRENT_PRICE_UPSERT_SQL),
+    "price_drop_alerts": (
+        lambda spark, root: price_drop_alerts(prices.product_price_history_job(spark, root)),
+        ref.PRICE_DROP_ALERTS_SQL,
+    ),
 }
 
 
