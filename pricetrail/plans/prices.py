@@ -231,10 +231,9 @@ def distinct_shops_per_day(offers: DataFrame) -> DataFrame:
     aggregation first; the count over them is then exact, which stays cheap
     because the number of shops is small next to the number of offers.
     """
-    triples = offers.select(
-        "category", F.to_date("fetched_at").alias("day"), "shop_name"
-    ).filter(F.col("shop_name").isNotNull()).distinct()
-    return triples.groupBy("category", "day").agg(F.count(F.lit(1)).alias("approx_shops"))
+    triples = offers.select("category", F.to_date("fetched_at").alias("day"), "shop_name").distinct()
+    # Offers without a shop keep their (category, day) row, counted as 0 shops.
+    return triples.groupBy("category", "day").agg(F.count("shop_name").alias("approx_shops"))
 
 
 def _ols(y: Column, t: Column):

@@ -297,6 +297,7 @@ _OFFERS = _PRODUCT_PAGES + f"""
   SELECT page_id, fetched_at, offer_pos, n,
     {_attr('t', 'data-productid')} AS part_id,
     {_attr('t', 'data-shopurl')} AS shop_name,
+    {_attr('t', 'data-gacategoryname')} AS category,
     {_price(_attr('t', 'data-price'))} AS price
   FROM tagged
 )
@@ -308,6 +309,12 @@ SELECT date_trunc('hour', fetched_at) AS window_start, part_id, min(price) AS mi
 FROM (SELECT DISTINCT * FROM offers) WHERE price IS NOT NULL GROUP BY 1, 2
 """
 
+# Exact distinct counts, which meet any error bound on the approximate count.
+APPROX_DISTINCT_SHOPS_SQL = _OFFERS + """
+SELECT category, CAST(fetched_at AS DATE) AS day, CAST(count(DISTINCT shop_name) AS BIGINT) AS approx_shops
+FROM offers GROUP BY 1, 2
+"""
+
 OFFER_SPREAD_SQL = _OFFERS + """
 , per_page AS (
   SELECT DISTINCT page_id, offer_pos, n, price FROM offers

@@ -46,6 +46,7 @@ CASES = {
     "first_offer": (pages.first_offer_job, ref.FIRST_OFFER_SQL),
     "page_titles": (pages.page_titles_job, ref.PAGE_TITLES_SQL),
     "category_page_plan": (categories.category_page_plan_job, ref.CATEGORY_PAGE_PLAN_SQL),
+    "approx_distinct_shops": (prices.approx_distinct_shops_job, ref.APPROX_DISTINCT_SHOPS_SQL),
     "current_price_upsert": (archive.current_price_upsert_job, ref.CURRENT_PRICE_UPSERT_SQL),
     "price_drop_alerts": (
         lambda spark, root: price_drop_alerts(prices.product_price_history_job(spark, root)),
