@@ -109,7 +109,7 @@ WITH req AS (
     list_bool_and(list_transform(tags, lambda t: regexp_matches(t, ' data-shopurl="') AND regexp_matches(t, ' data-price="'))) AS later_ok
   FROM chosen WHERE len(tags) > 0
 ), product AS (
-  SELECT snapshot_id, url, page_id, fetched_at, later_ok,
+  SELECT snapshot_id, url, page_id, fetched_at, later_ok, tags,
     {_attr('t1', 'data-gaproductname')} AS raw_name,
     {_attr('t1', 'data-price')} AS price_raw,
     {_attr('t1', 'data-productid')} AS part_id,
@@ -127,7 +127,7 @@ WITH req AS (
     AND brand IS NOT NULL AND category IS NOT NULL AND shop_name IS NOT NULL AND shop_id IS NOT NULL
 ), rows AS (
   SELECT p.snapshot_id, v.basket_name, v.item_pos, v.n_requested, p.name, p.price, p.part_id, p.category,
-    p.brand, p.shop_name, p.shop_id, p.fetched_at
+    p.brand, p.shop_name, p.shop_id, p.fetched_at, p.tags
   FROM valid v JOIN priced p ON p.url = v.fetch_url
   WHERE p.price IS NOT NULL
 ), kept AS (
@@ -145,6 +145,20 @@ SELECT snapshot_id, basket_name, name, price, part_id, category, brand, shop_nam
 FROM kept
 """
 
+# Listed totals against totals at each kept product's cheapest offer on its page.
+BASKET_SAVINGS_SQL = _BASKET_CTES + f"""
+, costed AS (
+  SELECT *, list_min(list_transform(tags, lambda x: {_price(_attr('x', 'data-price'))})) AS cheapest
+  FROM kept
+)
+SELECT snapshot_id, basket_name, CAST(count(*) AS BIGINT) AS n_items,
+  CAST(sum(price) AS DECIMAL(22,2)) AS listed_total,
+  CAST(sum(cheapest) AS DECIMAL(22,2)) AS cheapest_total,
+  CAST(sum(price) - sum(cheapest) AS DECIMAL(22,2)) AS savings,
+  CASE WHEN count(*) = max(n_requested) THEN 'ok' ELSE 'missing_products' END AS status
+FROM costed GROUP BY snapshot_id, basket_name
+"""
+
 REQUEST_VALIDATE_SQL = f"""
 SELECT basket_name, CAST(i AS INTEGER) AS item_pos, urls[i] AS url,
   coalesce(regexp_matches(urls[i], {_VALID_URL}), false) AS valid,

@@ -9,7 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.columns import CHANGE_TYPE, PRICE_TYPE, TOTAL_TYPE, is_product_url, run_start
+from pricetrail.functions.columns import (
+    CHANGE_TYPE,
+    PRICE_TYPE,
+    TOTAL_TYPE,
+    is_product_url,
+    parse_price,
+    run_start,
+)
 from pricetrail.operators.extract import parse_pages
 from pricetrail.plans.baskets import DATASET as BASKET_DATASET
 from pricetrail.plans.baskets import build_basket_snapshot
@@ -53,6 +60,38 @@ def basket_total_history(snapshot: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def basket_savings(snapshot: DataFrame) -> DataFrame:
+    """Per run and basket: its listed total against the total at each product's cheapest offer.
+
+    A product's listed price is the first offer on its page; its cheapest is
+    the lowest parseable price among all offers on that same page.  Both come
+    from the offer list each snapshot row already carries, so no page is read
+    again and the only shuffle is the per-basket aggregate, which combines on
+    the map side.  ``savings`` is what buying every product at its cheapest
+    listed shop would save.
+    """
+    cheapest = F.array_min(F.transform("offers", lambda o: parse_price(o["price_raw"])))
+    return (
+        snapshot.select("snapshot_id", "basket_name", "status", "price", cheapest.alias("cheapest"))
+        .groupBy("snapshot_id", "basket_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.sum("price").cast(TOTAL_TYPE).alias("listed_total"),
+            F.sum("cheapest").cast(TOTAL_TYPE).alias("cheapest_total"),
+            F.max("status").alias("status"),
+        )
+        .select(
+            "snapshot_id",
+            "basket_name",
+            "n_items",
+            "listed_total",
+            "cheapest_total",
+            (F.col("listed_total") - F.col("cheapest_total")).cast(TOTAL_TYPE).alias("savings"),
+            "status",
+        )
+    )
+
+
 def basket_completeness_trend(status: DataFrame) -> DataFrame:
     """Per run: baskets, complete baskets and their share."""
     return status.groupBy("snapshot_id").agg(
@@ -441,6 +480,10 @@ def basket_total_history_job(spark: SparkSession, root: str) -> DataFrame:
     return basket_total_history(r.snapshot, r.status)
 
 
+def basket_savings_job(spark: SparkSession, root: str) -> DataFrame:
+    return basket_savings(_basket(spark, root).snapshot)
+
+
 def basket_completeness_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return basket_completeness_trend(_basket(spark, root).status)
 

@@ -25,6 +25,7 @@ CASES = {
     "page_scan": (baskets.page_scan_job, ref.PAGE_SCAN_SQL),
     "basket_status": (baskets.basket_status_job, ref.BASKET_STATUS_SQL),
     "basket_total_history": (reports.basket_total_history_job, ref.BASKET_TOTAL_HISTORY_SQL),
+    "basket_savings": (reports.basket_savings_job, ref.BASKET_SAVINGS_SQL),
     "basket_completeness_trend": (
         reports.basket_completeness_trend_job,
         ref.BASKET_COMPLETENESS_TREND_SQL,
