@@ -318,10 +318,23 @@ def page_facts(page_id, html, kinds, prof) -> dict:
 
 
 def parse_batches(batches, kinds, prof):
-    """``mapInArrow`` body: batches of (page_id, html) to batches of page facts."""
+    """``mapInArrow`` body: batches of (page_id, html) to batches of page facts.
+
+    Rows sharing a ``page_id`` are copies of one fetch, so a task parses each
+    page once, however many copies of it its partition holds; copies in other
+    tasks are merged after the parse.  The set of seen ids holds one integer
+    per page of the partition.
+    """
     schema = arrow_schema(kinds)
+    seen = set()
     for batch in batches:
         ids = batch.column("page_id").to_pylist()
         bodies = batch.column("html").to_pylist()
-        rows = [page_facts(i, h or "", kinds, prof) for i, h in zip(ids, bodies)]
-        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+        rows = []
+        for i, h in zip(ids, bodies):
+            if i in seen:
+                continue
+            seen.add(i)
+            rows.append(page_facts(i, h or "", kinds, prof))
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)

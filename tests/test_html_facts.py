@@ -98,3 +98,19 @@ def test_cell_without_class():
 def test_only_requested_kinds_are_emitted():
     f = facts(product_page(offer_div("1", "x", "1", "a")), kinds=("offers",))
     assert set(f) == {"page_id", "parse_error", "offers"}
+
+
+def test_copies_of_a_page_are_parsed_once_per_task():
+    import pyarrow as pa
+
+    page = product_page(offer_div("7", "widget", "10", "a.example"))
+    schema = pa.schema([("page_id", pa.int64()), ("html", pa.string())])
+    batches = [
+        pa.RecordBatch.from_pylist([{"page_id": 1, "html": page}, {"page_id": 1, "html": page}], schema=schema),
+        pa.RecordBatch.from_pylist([{"page_id": 2, "html": None}, {"page_id": 1, "html": page}], schema=schema),
+        pa.RecordBatch.from_pylist([{"page_id": 2, "html": None}], schema=schema),
+    ]
+    out = [r for b in hf.parse_batches(iter(batches), ("offers",), PROF) for r in b.to_pylist()]
+    assert [r["page_id"] for r in out] == [1, 2]
+    assert [o["shop_name"] for o in out[0]["offers"]] == ["a.example"]
+    assert out[1]["offers"] == []
