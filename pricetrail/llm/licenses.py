@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -109,7 +110,10 @@ def train(ordinary: list[str], variations: int = 40, seed: int = 1) -> Model:
                 around = [rng.choice(filler) for _ in range(rng.choice([0, 0, 2, 6]))]
                 cut = rng.randint(0, len(around))
                 examples.append((family, around[:cut] + left + around[cut:]))
-    vocabulary = sorted({f for family, notices in NOTICES.items() for n in notices for f in features_in(words_in(n))})
+    # Words at home in ordinary text tell nothing, and would make every paragraph worth scoring.
+    common = Counter(f for w in others for f in features_in(w))
+    vocabulary = {f for notices in NOTICES.values() for n in notices for f in features_in(words_in(n))}
+    vocabulary = sorted(f for f in vocabulary if any(common[w] <= 0.002 * len(others) for w in f.split(" ")))
     column = {f: j for j, f in enumerate(vocabulary)}
     x = np.zeros((len(examples), len(vocabulary)))
     for i, (_, words) in enumerate(examples):
@@ -125,6 +129,22 @@ def train(ordinary: list[str], variations: int = 40, seed: int = 1) -> Model:
     return Model(weights, bias)
 
 
+def needed_words(model: Model) -> set[str] | None:
+    """Words of which every paragraph that the model takes for a notice has one.
+
+    Without any of a family's heaviest features, all the others together
+    don't outweigh its bias.  None if a bias alone is enough.
+    """
+    needed = set()
+    for family, weights in model.weights.items():
+        left = sorted((w, f) for f, w in weights.items() if w > 0)
+        while left and sum(w for w, _ in left) + model.bias[family] >= 0:
+            needed.add(min(left.pop()[1].split(" "), key=lambda w: (w not in weights, -len(w))))
+        if model.bias[family] >= 0:
+            return None
+    return needed
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _BREAKS), lambda w: w != "")
 
@@ -154,11 +174,9 @@ def license_notices(docs: DataFrame, model: Model, agreement: float = 0.6) -> Da
     rows = [(f, family, w) for family, weights in model.weights.items() for f, w in weights.items()]
     table = spark.createDataFrame(rows, "feature string, family string, weight double")
     bias = F.create_map(*[F.lit(x) for item in model.bias.items() for x in item])
-    # A score above zero takes a feature with a positive weight if the bias isn't above zero.
-    telling = {f.split(" ")[0] for f, family, w in rows if w > 0}
-    found = paragraphs(docs)
-    if all(b <= 0 for b in model.bias.values()):
-        pattern = "(?<![\\p{L}\\p{N}])(?:" + "|".join(map(re.escape, sorted(telling))) + ")(?![\\p{L}\\p{N}])"
+    found, needed = paragraphs(docs), needed_words(model)
+    if needed is not None:
+        pattern = "(?<![\\p{L}\\p{N}])(?:" + "|".join(map(re.escape, sorted(needed))) + ")(?![\\p{L}\\p{N}])"
         found = found.filter(F.lower("text").rlike(pattern))
     found = found.withColumn("words", _words(F.col("text")))
     pairs = F.transform("words", lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))
