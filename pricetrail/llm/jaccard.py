@@ -57,7 +57,8 @@ def _sets(column: pa.Array, width: int):
 
 def _set_ids(size: np.ndarray, code: np.ndarray) -> np.ndarray:
     """A 64-bit name for each set; equal sets have equal names."""
-    total = np.concatenate([[0], np.cumsum(mix(code ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)]).astype(np.uint64)
+    total = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(mix(code ^ np.uint64(0x5851F42D4C957F2D)), out=total[1:])
     end = np.cumsum(size)
     return mix(total[end] - total[end - size] + size.astype(np.uint64)).view(np.int64)
 
