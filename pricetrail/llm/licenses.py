@@ -162,7 +162,7 @@ def ordinary_paragraphs(docs: DataFrame, limit: int = 2000) -> list[str]:
     return [row["p"] for row in sample.orderBy("h", "p").limit(limit).collect()]
 
 
-def license_notices(docs: DataFrame, model: Model, agreement: float = 0.6) -> DataFrame:
+def license_notices(docs: DataFrame, model: Model, agreement: float = 0.7) -> DataFrame:
     """Paragraphs that the model takes for a licence notice.
 
     Returns doc_id, paragraph, text, family, probability, agreement (share of
