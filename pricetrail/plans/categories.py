@@ -106,7 +106,10 @@ def build_category_snapshot(
         F.lit(200).alias("http_status"),
     )
     resolved = first.unionByName(later)
-    later_served = later.filter(F.col("http_status") == 200)
+    # A seed may also be a later page of another category: its facts are there already.
+    later_served = later.filter(F.col("http_status") == 200).join(
+        seed_facts.select("page_id"), "page_id", "left_anti"
+    )
     later_facts = parse_pages(bodies_for(pages, later_served), ["listing"], profile)
     listing_facts = seed_facts.select(
         "page_id", "parse_error", "has_listing", "spans"

@@ -141,10 +141,13 @@ def offer_spread(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Da
 
 
 def hourly_min_price(offers: DataFrame) -> DataFrame:
-    """Lowest parseable offer price per clock hour of fetch time and product id."""
+    """Lowest parseable offer price per clock hour of fetch time and product id.
+
+    Hours are those of the zoneless fetch time, whatever the session's zone.
+    """
     return (
         offers.filter(F.col("price").isNotNull())
-        .withColumn("window_start", F.date_trunc("hour", F.col("fetched_at")).cast("timestamp_ntz"))
+        .withColumn("window_start", F.window(F.col("fetched_at"), "1 hour")["start"])
         .groupBy("window_start", "part_id")
         .agg(
             F.min("price").alias("min_price"),

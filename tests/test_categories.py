@@ -80,3 +80,16 @@ def test_review_title_with_several_separators(spark):
     body = category_page([tile("X o Y", "1", "10")])
     out = run(spark, [("K", SEED)], [page_row(S1, 1, SEED, body)]).snapshot.collect()
     assert [x.name for x in out] == ["Y"]
+
+
+def test_a_seed_may_be_a_later_page_of_another_category(spark):
+    second = SEED + ";0020-30-0-0-1.htm"
+    rows = [
+        page_row(S1, 1, SEED, category_page([tile("A", "1", "10")], page_count="2")),
+        page_row(S1, 2, second, category_page([tile("B", "2", "12"), tile("C", "3", "13")], page_count="1")),
+    ]
+    r = run(spark, [("K", SEED), ("Other", second)], rows)
+    assert sorted((x.category_name, x.name) for x in r.snapshot.collect()) == [
+        ("K", "A"), ("K", "B"), ("K", "C"), ("Other", "B"), ("Other", "C"),
+    ]
+    assert r.rejects.count() == 0

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pages import PAGES_DDL, offer_div, page_row, product_page
 
-from pricetrail.plans.prices import distinct_shops_per_day, priced_offers
+from pricetrail.plans.prices import distinct_shops_per_day, hourly_min_price, priced_offers
 from pricetrail.streaming.pages_stream import price_drop_alerts
 
 RUN = "2026_03_02_00_00_00"
@@ -63,3 +63,17 @@ def test_price_drop_alerts_compare_the_threshold_exactly(spark):
         ("P1", "2026_03_02_00_00_00"): ("2026_03_01_00_00_00", Decimal("33.00"), Decimal("31.35"), 0.05),
         ("P1", "2026_03_05_00_00_00"): ("2026_03_04_00_00_00", Decimal("29.79"), Decimal("10.00"), 0.664317),
     }
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    """02:30 on the night of the spring clock change stays in its own hour."""
+    offers = spark.sql(
+        "select 'P1' part_id, 1L page_id, 5.00 price, timestamp_ntz'2026-03-29 02:30:00' fetched_at"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Warsaw")
+    try:
+        found = hourly_min_price(offers).selectExpr("string(window_start) at").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [x["at"] for x in found] == ["2026-03-29 02:00:00"]
