@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions import html_facts
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
+from pricetrail.session import kept
 
 # Ship the reader by value so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(html_facts)
@@ -54,9 +55,12 @@ def parse_pages(
     kinds,
     profile: SiteProfile = DEFAULT_PROFILE,
     persist: bool = True,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Parse (page_id, html) rows; one row per distinct page_id.
 
+    With ``only``, facts are kept for its page ids alone.  They are joined
+    after the parse, so the bodies stay where the scan read them.
     ``kinds`` picks what to read: title, pager, offers, listing, tds.
     The result feeds several branches of a job, so it is persisted
     (memory, spilling to disk) to parse every page once; lost partitions
@@ -69,10 +73,12 @@ def parse_pages(
         return html_facts.parse_batches(batches, kinds, prof)
 
     facts = bodies.select("page_id", "html").mapInArrow(run, facts_ddl(kinds))
+    if only is not None:
+        facts = facts.join(only.select("page_id"), "page_id", "left_semi")
     # Copies of one fetch are identical; keep one parsed row per page.
     facts = facts.groupBy("page_id").agg(
         *[F.first(c).alias(c) for c in facts.columns if c != "page_id"]
     )
     if persist:
-        facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+        facts = kept(facts)
     return facts

@@ -31,10 +31,9 @@ from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
 from pricetrail.sources.landed import (
     PAGES,
     WATCHLISTS,
-    bodies_for,
-    broadcast_if_small,
     latest_pages,
     per_run,
+    product_bodies,
     read_table,
     runs,
     with_body_flag,
@@ -109,9 +108,7 @@ class BasketResult:
 def request_hits(validated: DataFrame, pages: DataFrame) -> DataFrame:
     """Valid requests joined to the page that serves them in each run (pages that exist)."""
     latest = latest_pages(pages)
-    req = broadcast_if_small(
-        validated.filter("valid").select("basket_name", "item_pos", "url", "fetch_url")
-    )
+    req = validated.filter("valid").select("basket_name", "item_pos", "url", "fetch_url")
     return latest.select(
         "snapshot_id",
         F.col("url").alias("fetch_url"),
@@ -135,7 +132,7 @@ def build_basket_snapshot(
     # Status-200 pages; one without a body yields no parsed row and is
     # reported as a fetch failure below.
     served = hits.filter(F.col("http_status") == 200)
-    facts = parse_pages(bodies_for(pages, served), ["offers"], profile)
+    facts = parse_pages(product_bodies(pages, profile), ["offers"], profile, only=served)
     products = product_records(facts)
 
     rows = served.join(products.drop("price_raw", "error"), "page_id")

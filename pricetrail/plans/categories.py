@@ -31,8 +31,8 @@ from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
 from pricetrail.sources.landed import (
     CATEGORY_SEEDS,
     PAGES,
-    bodies_for,
     latest_pages,
+    overview_bodies,
     per_run,
     read_table,
     runs,
@@ -76,7 +76,7 @@ def build_category_snapshot(
     seed_hits = latest.join(seed_req, latest.url == seed_req.seed_url).drop("url")
     seed_served = seed_hits.filter(F.col("http_status") == 200)
     seed_facts = parse_pages(
-        bodies_for(pages, seed_served), ["title", "pager", "listing"], profile
+        overview_bodies(pages, profile), ["title", "pager", "listing"], profile, only=seed_served
     )
     seed_info = seed_served.join(
         seed_facts.select(
@@ -110,7 +110,7 @@ def build_category_snapshot(
     later_served = later.filter(F.col("http_status") == 200).join(
         seed_facts.select("page_id"), "page_id", "left_anti"
     )
-    later_facts = parse_pages(bodies_for(pages, later_served), ["listing"], profile)
+    later_facts = parse_pages(overview_bodies(pages, profile), ["listing"], profile, only=later_served)
     listing_facts = seed_facts.select(
         "page_id", "parse_error", "has_listing", "spans"
     ).unionByName(later_facts.select("page_id", "parse_error", "has_listing", "spans"))

@@ -32,9 +32,8 @@ from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
 from pricetrail.sources.landed import (
     PAGES,
     WATCHLISTS,
-    bodies_for,
-    broadcast_if_small,
     latest_pages,
+    product_bodies,
     read_table,
 )
 
@@ -64,14 +63,14 @@ def offer_pairs(
 ) -> DataFrame:
     """(snapshot_id, basket_name, product, shop_name, price): every shop offering
     each product of each build in each run, with its cheapest parseable price."""
-    wanted = broadcast_if_small(build_products(watchlists, profile))
+    wanted = build_products(watchlists, profile)
     served = (
         latest_pages(pages)
         .filter(F.col("http_status") == 200)
         .select("snapshot_id", F.col("url").alias("fetch_url"), "page_id")
         .join(wanted, "fetch_url")
     )
-    facts = parse_pages(bodies_for(pages, served), ["offers"], profile)
+    facts = parse_pages(product_bodies(pages, profile), ["offers"], profile, only=served)
     offers = (
         facts.select("page_id", F.explode("offers").alias("o"))
         .select(

@@ -21,7 +21,7 @@ from pricetrail.functions.columns import CHANGE_TYPE, PRICE_TYPE, is_product_url
 from pricetrail.operators.extract import parse_pages
 from pricetrail.operators.offers import product_records
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
-from pricetrail.sources.landed import PAGES, bodies_for, read_table, spread_small
+from pricetrail.sources.landed import PAGES, product_bodies, read_table
 
 
 def usable_product_meta(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -33,16 +33,6 @@ def usable_product_meta(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
     ).select("snapshot_id", "url", "page_id", "fetched_at")
 
 
-def product_bodies(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Bodies of every usable offer-list fetch, spread over all cores when the table is small."""
-    bodies = pages.filter(
-        is_product_url(F.col("url"), profile)
-        & (F.col("http_status") == 200)
-        & F.col("html").isNotNull()
-    ).select("page_id", "html")
-    return spread_small(pages.sparkSession, bodies, pages.select("page_id").count())
-
-
 def latest_usable_product_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per run and product URL: its latest usable fetch (ties to the larger page_id)."""
     m = F.max(F.struct("fetched_at", "page_id")).alias("m")
@@ -57,7 +47,7 @@ def latest_usable_product_pages(pages: DataFrame, profile: SiteProfile = DEFAULT
 def listed_products(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per run and product URL, the product of its latest usable page, if it parses."""
     chosen = latest_usable_product_pages(pages, profile)
-    facts = parse_pages(bodies_for(pages, chosen), ["offers"], profile)
+    facts = parse_pages(product_bodies(pages, profile), ["offers"], profile, only=chosen)
     products = product_records(facts).filter(F.col("stage").isNull())
     return chosen.join(
         products.select(

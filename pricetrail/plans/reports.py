@@ -25,7 +25,6 @@ from pricetrail.plans.categories import build_category_snapshot
 from pricetrail.plans.pages import first_offer_rows
 from pricetrail.plans.prices import (
     first_and_last_run,
-    product_bodies,
     listed_products,
     product_price_history,
 )
@@ -38,6 +37,7 @@ from pricetrail.sources.landed import (
     PAGES,
     SET_REQUESTS,
     WATCHLISTS,
+    product_bodies,
     read_table,
     runs,
 )

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +45,12 @@ from pricetrail.operators.sets import (
 )
 from pricetrail.plans.common import fetch_reason, rejects, union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
+from pricetrail.session import kept
 from pricetrail.sources.landed import (
     PAGES,
     SET_REQUESTS,
-    bodies_for,
-    broadcast_if_small,
     latest_pages,
+    overview_bodies,
     per_run,
     read_table,
     runs,
@@ -109,24 +108,25 @@ def build_set_comparison(
     set_requests: DataFrame, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 ) -> SetResult:
     requests = set_request_urls(set_requests)
-    valid = broadcast_if_small(requests.filter("valid").select(F.col("url").alias("set_url")))
+    valid = requests.filter("valid").select(F.col("url").alias("set_url"))
     latest = latest_pages(pages)
-    hits = (
+    hits = kept(
         latest.join(valid, latest.url == valid.set_url)
         .drop("url")
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     served = hits.filter(F.col("http_status") == 200)
-    facts = parse_pages(bodies_for(pages, served), ["title", "tds"], profile)
+    facts = parse_pages(overview_bodies(pages, profile), ["title", "tds"], profile, only=served)
     # Page-level columns and the flat cells are read by many branches; both
     # are derived from the nested facts once and kept.
-    page_info = facts.select(
-        "page_id",
-        "parse_error",
-        "raw_title",
-        F.exists("tds", lambda t: t["has_input"]).alias("is_set"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    flat = table_cells(facts).persist(StorageLevel.MEMORY_AND_DISK)
+    page_info = kept(
+        facts.select(
+            "page_id",
+            "parse_error",
+            "raw_title",
+            F.exists("tds", lambda t: t["has_input"]).alias("is_set"),
+        )
+    )
+    flat = kept(table_cells(facts))
 
     entries = catalog_entries(flat)
     cells = cell_entries(flat)
@@ -155,10 +155,10 @@ def build_set_comparison(
         )
         .join(parse_bad.select("page_id"), "page_id", "left_anti")
     )
-    page_errors = (
-        parse_bad.withColumn("stage", F.lit("parse"))
-        .unionByName(price_bad.withColumn("stage", F.lit("price")))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    page_errors = kept(
+        parse_bad.withColumn("stage", F.lit("parse")).unionByName(
+            price_bad.withColumn("stage", F.lit("price"))
+        )
     )
 
     good_ids = (
@@ -168,7 +168,7 @@ def build_set_comparison(
     good_cells = cells.join(good_ids, "page_id", "left_semi")
     good_offers = offers.join(good_ids, "page_id", "left_semi").drop("error")
     named_all = offer_name_lookup(good_offers, catalog)
-    named = named_priced_offers(named_all.drop("price")).persist(StorageLevel.MEMORY_AND_DISK)
+    named = kept(named_priced_offers(named_all.drop("price")))
     matrix = price_matrix(named)
     cheapest = cheapest_offer(named)
     dearest = most_expensive_offer(named)

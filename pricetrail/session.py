@@ -3,8 +3,33 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+_open = threading.local()
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """Persist rows that several branches of a job read (memory, spilling to disk)."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if getattr(_open, "frames", None) is not None:
+        _open.frames.append(df)
+    return df
+
+
+@contextmanager
+def releasing():
+    """Unpersist what ``kept`` persists inside, and nothing of the caller's."""
+    outer, _open.frames = getattr(_open, "frames", None), []
+    try:
+        yield
+    finally:
+        for df in _open.frames:
+            df.unpersist()
+        _open.frames = outer
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

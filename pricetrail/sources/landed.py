@@ -1,19 +1,22 @@
 """Reading the landed tables and resolving which fetch serves a URL in a run.
 
 Page bodies are the bulk of the data.  Every selection here runs on the
-page metadata only (the Parquet reader never materialises ``html`` for it);
-bodies are fetched afterwards by a semi-join on ``page_id`` so the large
-column moves at most once.
+page metadata only (the Parquet reader never materialises ``html`` for it).
+Bodies are narrowed by the kind of URL in the scan and parsed by the task
+that reads them; a selection is joined to the parsed facts, never to bodies.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions.columns import is_product_url
+from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
+from pricetrail.session import kept
+
 PAGES = "fetched_pages"
 WATCHLISTS = "watchlists"
 CATEGORY_SEEDS = "category_seeds"
@@ -83,6 +86,16 @@ def usable_bodies(pages: DataFrame) -> DataFrame:
     )
 
 
+def product_bodies(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Usable bodies of offer-list URLs."""
+    return usable_bodies(pages.filter(is_product_url(F.col("url"), profile)))
+
+
+def overview_bodies(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Usable bodies of all other URLs: category and set pages, and the few promo pages."""
+    return usable_bodies(pages.filter(~is_product_url(F.col("url"), profile)))
+
+
 def broadcast_row_limit(spark: SparkSession, bytes_per_row: int = 64) -> int:
     """How many small key rows fit under the session's broadcast threshold."""
     raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
@@ -97,63 +110,6 @@ def broadcast_row_limit(spark: SparkSession, bytes_per_row: int = 64) -> int:
     return value * scale.get(unit, 1) // bytes_per_row
 
 
-def broadcast_if_small(df: DataFrame, bytes_per_row: int = 256) -> DataFrame:
-    """Persist and count a request-sized table; mark it for broadcast when it fits.
-
-    Request tables (build entries, seeds, set URLs) are small next to the
-    page table but grow with the number of users, so the broadcast is
-    decided on their measured row count against the session's threshold.
-    Beyond it the planner's partitioned join applies, where adaptive
-    execution splits partitions skewed by a URL that many builds request.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= broadcast_row_limit(df.sparkSession, bytes_per_row):
-        return F.broadcast(df)
-    return df
-
-
-# Up to this many pages, spreading bodies over all cores before parsing costs
-# less than parsing them in the few tasks a small file splits into.  Beyond
-# it the page table spans many files and row groups, which already give the
-# scan enough tasks, and bodies are never shuffled for parallelism.
-SMALL_PAGE_SET = 250_000
-
-
-def spread_small(spark: SparkSession, bodies: DataFrame, n_pages: int) -> DataFrame:
-    """Hash-partition a small set of bodies by page_id over all cores."""
-    if 0 < n_pages <= SMALL_PAGE_SET:
-        target = max(1, min(n_pages, spark.sparkContext.defaultParallelism * 2))
-        return bodies.repartition(target, "page_id")
-    return bodies
-
-
-def all_usable_bodies(pages: DataFrame) -> DataFrame:
-    """Usable bodies of the whole table, spread over all cores when the table is small.
-
-    The size check counts fetches on the ``page_id`` column alone.
-    """
-    spark = pages.sparkSession
-    n = pages.select("page_id").count()
-    return spread_small(spark, usable_bodies(pages), n)
-
-
-def bodies_for(pages: DataFrame, page_ids: DataFrame) -> DataFrame:
-    """Usable bodies of the given page ids (copies of a fetch may appear more than once).
-
-    The id list is persisted and counted first: when it fits under the
-    broadcast threshold the bodies are filtered map-side by a broadcast
-    semi-join and never shuffled; beyond it a partitioned semi-join moves
-    each body once.
-    """
-    spark = pages.sparkSession
-    ids = page_ids.select("page_id").filter(F.col("page_id").isNotNull()).distinct()
-    ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
-    n = ids.count()
-    if n <= broadcast_row_limit(spark):
-        ids = F.broadcast(ids)
-    return spread_small(spark, usable_bodies(pages).join(ids, "page_id", "left_semi"), n)
-
-
 def runs(pages: DataFrame) -> DataFrame:
     """One row per run stamp present in the page table.
 
@@ -161,7 +117,7 @@ def runs(pages: DataFrame) -> DataFrame:
     aggregation, and is kept because every run-by-request grid of a job
     reads it.
     """
-    return pages.select("snapshot_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    return kept(pages.select("snapshot_id").distinct())
 
 
 def per_run(runs_df: DataFrame, dim: DataFrame) -> DataFrame:

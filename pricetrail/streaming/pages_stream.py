@@ -8,9 +8,10 @@ schema and processes each micro-batch with ``foreachBatch``:
   is counted twice;
 * the results touched by the batch (its runs, or the products it prices)
   are recomputed from the staged rows with the same batch functions the
-  table jobs use, and written with dynamic partition overwrite.
+  table jobs use, and written under the batch's own id.
 
-Late rows therefore update the run they belong to.  The stream checkpoint
+Late rows therefore update the run they belong to, however late, and copies
+of a fetch collapse by ``page_id`` in the staged rows.  The stream checkpoint
 lives in the session's shared checkpoint folder, so a restart resumes
 after the last committed batch.
 """
@@ -25,15 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pricetrail.plans.archive import current_prices_batch, merge_current
-from pricetrail.plans.baskets import build_basket_snapshot
+from pricetrail.plans.archive import current_prices_batch, merge_current, usable_product_rows
+from pricetrail.plans.baskets import SNAPSHOT_COLUMNS, build_basket_snapshot
 from pricetrail.plans.health import fetch_health, page_kinds
-from pricetrail.plans.prices import listed_products, product_price_history
-from pricetrail.session import work_path
+from pricetrail.plans.prices import latest_usable_product_pages, listed_products, product_price_history
+from pricetrail.session import releasing, work_path
 from pricetrail.sources.landed import CATEGORY_SEEDS, PAGES, PAGES_DDL, WATCHLISTS, read_table
 
-LATENESS = "30 hours"
-
 
 def stream_source(path: str) -> str:
     """A path the file stream can watch: a folder as is, a single file as a glob naming it."""
@@ -50,20 +49,6 @@ def page_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(stream_source(path))
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Drop repeated landings of a fetch within the accepted lateness.
-
-    Watermarks need a zoned timestamp; the fetch time is wall-clock time
-    without zone, so a zoned copy serves as the event time and is dropped
-    again before the rows are used.
-    """
-    return (
-        stream.withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
-        .withWatermark("_event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["page_id"])
-    )
-
-
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     try:
         return spark.read.schema(ddl).parquet(path)
@@ -74,7 +59,8 @@ def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 def run_stream(stream: DataFrame, checkpoint: str, on_batch) -> None:
     """Process everything available now, batch by batch, then stop."""
     def handle(df: DataFrame, batch_id: int) -> None:
-        on_batch(df.drop("_event_time"), batch_id)
+        with releasing():
+            on_batch(df, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -89,15 +75,6 @@ def _stage(df: DataFrame, state: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
 
-def _overwrite_runs(df: DataFrame, out: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_id")
-        .parquet(out)
-    )
-
-
 # Fetch health kept current.
 
 
@@ -110,7 +87,7 @@ def streaming_fetch_health(spark: SparkSession, source: str, seeds: DataFrame, b
         meta = df.withColumn("html", F.when(F.col("html").isNotNull(), F.lit("")))
         _stage(meta, state, batch_id)
 
-    run_stream(deduplicated(page_stream(spark, source)), ckpt, on_batch)
+    run_stream(page_stream(spark, source), ckpt, on_batch)
     staged = _read(spark, state, meta_ddl)
     return fetch_health(page_kinds(staged, seeds))
 
@@ -121,25 +98,26 @@ def streaming_fetch_health(spark: SparkSession, source: str, seeds: DataFrame, b
 def streaming_basket_snapshot(
     spark: SparkSession, source: str, watchlists: DataFrame, base: str
 ) -> DataFrame:
-    state, ckpt, out = f"{base}/state", f"{base}/checkpoint", f"{base}/basket_snapshot"
+    state, ckpt = f"{base}/state", f"{base}/checkpoint"
+    out, touched_runs = f"{base}/basket_snapshot", f"{base}/runs"
+    empty = build_basket_snapshot(watchlists, spark.createDataFrame([], PAGES_DDL)).snapshot
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         _stage(df, state, batch_id)
-        touched = [r["snapshot_id"] for r in df.select("snapshot_id").distinct().collect()]
-        if not touched:
-            return
-        pages = _read(spark, state, PAGES_DDL).filter(F.col("snapshot_id").isin(touched))
-        _overwrite_runs(build_basket_snapshot(watchlists, pages).snapshot, out)
-        spark.catalog.clearCache()
-
-    run_stream(deduplicated(page_stream(spark, source)), ckpt, on_batch)
-    try:
-        result = spark.read.parquet(out)
-    except AnalysisException:
-        return build_basket_snapshot(watchlists, spark.createDataFrame([], PAGES_DDL)).snapshot
-    from pricetrail.plans.baskets import SNAPSHOT_COLUMNS
-
-    return result.withColumn("snapshot_id", F.col("snapshot_id").cast("string")).select(*SNAPSHOT_COLUMNS)
+        runs = df.select("snapshot_id").distinct()
+        _stage(runs, touched_runs, batch_id)
+        pages = _read(spark, state, PAGES_DDL).filter(
+            F.col("snapshot_id").isin([r["snapshot_id"] for r in runs.collect()])
+        )
+        _stage(build_basket_snapshot(watchlists, pages).snapshot, out, batch_id)
+
+    run_stream(page_stream(spark, source), ckpt, on_batch)
+    # A run's rows are those of the last batch that touched it, even if that left none.
+    last = _read(spark, touched_runs, "snapshot_id string, batch_id long").groupBy("snapshot_id").agg(
+        F.max("batch_id").alias("batch_id")
+    )
+    stored = spark.read.schema(empty.schema.add("batch_id", "long")).parquet(out) if last.head(1) else None
+    return stored.join(last, ["snapshot_id", "batch_id"], "left_semi").select(*SNAPSHOT_COLUMNS) if stored else empty
 
 
 # Listed prices: alerts and the current price table.
@@ -152,11 +130,16 @@ LISTED_DDL = (
 
 
 def _stage_listed(spark: SparkSession, state: str):
-    """A batch handler that parses the batch's product pages once and stages them."""
+    """A batch handler that parses the batch's product pages once and stages them.
+
+    A usable page that yields no product is staged without one: as the latest
+    fetch of its URL it withdraws the price that an earlier fetch gave.
+    """
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        _stage(listed_products(df).select(*[c.split()[0] for c in LISTED_DDL.split(", ")]), state, batch_id)
-        spark.catalog.clearCache()
+        keys = ["snapshot_id", "url", "page_id", "fetched_at"]
+        listed = latest_usable_product_pages(df).join(listed_products(df), keys, "left")
+        _stage(listed.select(*[c.split()[0] for c in LISTED_DDL.split(", ")]), state, batch_id)
 
     return on_batch
 
@@ -167,7 +150,8 @@ def listed_history(listed: DataFrame) -> DataFrame:
     latest = listed.groupBy("snapshot_id", "url").agg(m).select(
         "snapshot_id", "url", F.col("m.page_id").alias("page_id")
     )
-    return product_price_history(listed.join(latest.select("page_id"), "page_id", "left_semi"))
+    chosen = listed.join(latest.select("page_id"), "page_id", "left_semi")
+    return product_price_history(chosen.filter(F.col("part_id").isNotNull()))
 
 
 def price_drop_alerts(history: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -195,7 +179,7 @@ def streaming_price_drop_alerts(
     spark: SparkSession, source: str, base: str, threshold: float = 0.05
 ) -> DataFrame:
     state, ckpt = f"{base}/state", f"{base}/checkpoint"
-    run_stream(deduplicated(page_stream(spark, source)), ckpt, _stage_listed(spark, state))
+    run_stream(page_stream(spark, source), ckpt, _stage_listed(spark, state))
     return price_drop_alerts(listed_history(_read(spark, state, LISTED_DDL)), threshold)
 
 
@@ -211,12 +195,11 @@ def streaming_current_prices(spark: SparkSession, source: str, base: str) -> Dat
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         previous = _read(spark, f"{versions}/v={batch_id - 1}", CURRENT_DDL) if batch_id > 0 else None
-        batch = current_prices_batch(listed_products(df))
+        batch = current_prices_batch(usable_product_rows(df))
         merged = merge_current(previous, batch)
         merged.write.mode("overwrite").parquet(f"{versions}/v={batch_id}")
-        spark.catalog.clearCache()
 
-    run_stream(deduplicated(page_stream(spark, source)), ckpt, on_batch)
+    run_stream(page_stream(spark, source), ckpt, on_batch)
     try:
         stored = spark.read.parquet(versions)
     except AnalysisException:
