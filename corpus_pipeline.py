@@ -27,8 +27,13 @@ def fluent(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def well_formed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the base rule and the learned rules."""
-    judged = rules.judged(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    """Documents that pass the base rule and the learned rules.
+
+    The rules are learned from all labelled documents: few bad examples are
+    left among those that earlier stages kept.
+    """
+    examples = spark.read.parquet(f"{root}/documents.parquet")
+    judged = rules.judged(docs, spark.read.parquet(f"{root}/labels.parquet"), examples=examples)
     return judged.filter(f"{rules.STATS_COLUMN}.kept").select(docs.columns)
 
 

@@ -256,9 +256,15 @@ def rejected_by(rules: list[Rule]) -> Column:
     return out
 
 
-def judged(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """The documents with their statistics, ``base_failed``, ``rule`` and ``kept`` in ``_text_statistics``."""
-    rules = fit_rules(docs, labels)
+def judged(
+    docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, examples: DataFrame | None = None
+) -> DataFrame:
+    """The documents with their statistics, ``base_failed``, ``rule`` and ``kept`` in ``_text_statistics``.
+
+    ``examples`` has the texts that the labels speak of, if ``docs`` no longer
+    holds them all.
+    """
+    rules = fit_rules(docs if examples is None else examples, labels)
     failed, rule = base_failed(), rejected_by(rules)
     extra = [statistic(s).alias(s) for s in STATISTICS]
     extra += [failed.alias("base_failed"), F.when(~failed, rule).alias("rule")]

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 from pricetrail.llm import jaccard, perplexity, rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,6 +45,19 @@ def test_rules_learn_what_sets_bad_documents_apart(spark):
     assert all(kept[i] == (i % 4 != 0) for i in range(400))
 
 
+def test_corpus_rules_learn_from_documents_that_are_already_gone(spark, tmp_path):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    rows = [(i, " ".join(word() + "#" * (i % 4 == 0) for _ in range(80))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(200)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    left = docs.filter("doc_id >= 200 or doc_id % 4 != 0")
+    kept = {r.doc_id for r in corpus_pipeline.well_formed(spark, left, str(tmp_path)).collect()}
+    assert kept == {i for i in range(400) if i % 4}
+
+
 def test_strange_words_are_out_of_the_ordinary(spark, odd_docs):
     rng = random.Random(4)
     common = ["the", "of", "and", "to", "in", "is", "it", "that", "was", "for"]
