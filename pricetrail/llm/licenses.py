@@ -7,6 +7,9 @@ features.  Its scores are calibrated on held-out examples, and a paragraph for
 which no family reaches an even chance is of unknown kind.  A predicted family
 is confirmed by comparing the paragraph with the family's notices.
 
+A notice may be wrapped, so a paragraph is any run of neighbouring lines that
+a notice could span.  Of overlapping ones, the closest to a notice is found.
+
 Scoring is a join of the paragraphs' words and pairs with the feature table.
 Nulls: a null text has no paragraphs.  Repeated rows are found once each.
 """
@@ -48,6 +51,9 @@ NOTICES = {
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
 }
 
+#: Words that a notice's lines between its first and last may have: twice those of the longest.
+REACH = 2 * max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
+
 _BREAKS = "[^\\p{L}\\p{N}.]+|[.](?![0-9])"
 
 
@@ -150,8 +156,44 @@ def _words(text: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, text): the lines of every text, numbered from 0."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    """(doc_id, source, paragraph, n_lines, text): the runs of lines that a notice could span.
+
+    paragraph is the number of the first line, from 0, and source a hash of
+    the whole text.  No line of a run is without words, and those between its
+    first and last have at most REACH words.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda t: F.struct(t.alias("text"), F.size(_words(t)).alias("n")))
+    found = docs.select("doc_id", F.xxhash64("text").alias("source"), lines.alias("lines"))
+    near = F.transform("lines", lambda _, i: F.slice("lines", i + 1, REACH + 2))
+    found = found.select("doc_id", "source", F.posexplode(near).alias("paragraph", "near"))
+
+    def longer(run: Column, line: Column) -> Column:
+        fits = run["open"] & (line["n"] > 0) & (run["between"] <= REACH)
+        return F.struct(
+            (run["n"] + fits.cast("int")).alias("n"),
+            F.when(run["n"] > 0, run["between"] + line["n"]).otherwise(0).alias("between"),
+            fits.alias("open"),
+        )
+
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("between"), F.lit(True).alias("open"))
+    found = found.withColumn("longest", F.aggregate("near", start, longer, lambda run: run["n"])).filter("longest > 0")
+    found = found.withColumn("n_lines", F.explode(F.sequence(F.lit(1), "longest")))
+    text = F.array_join(F.slice(F.col("near.text"), 1, F.col("n_lines")), "\n")
+    return found.select("doc_id", "source", "paragraph", "n_lines", text.alias("text"))
+
+
+def _apart(found: DataFrame) -> DataFrame:
+    """Of paragraphs that share lines, the one that agrees best; among equals the shortest, then the first."""
+    order = [(-F.col("agreement")).alias("_disagreement"), F.length("text").alias("_length")]
+    rest = [c for c in found.columns if c not in ("doc_id", "source", "paragraph")]
+    each = found.groupBy("doc_id", "source").agg(F.array_sort(F.collect_list(F.struct(*order, "paragraph", *rest))).alias("all"))
+
+    def add(taken: Column, x: Column) -> Column:
+        shares = lambda t: (t["paragraph"] < x["paragraph"] + x["n_lines"]) & (x["paragraph"] < t["paragraph"] + t["n_lines"])
+        return F.when(F.exists(taken, shares), taken).otherwise(F.concat(taken, F.array(x)))
+
+    taken = F.aggregate("all", F.slice("all", 1, 0), add)
+    return each.select("doc_id", F.explode(taken).alias("x")).select("doc_id", "x.*")
 
 
 def ordinary_paragraphs(docs: DataFrame, limit: int = 2000) -> list[str]:
@@ -165,7 +207,7 @@ def ordinary_paragraphs(docs: DataFrame, limit: int = 2000) -> list[str]:
 def license_notices(docs: DataFrame, model: Model, agreement: float = 0.7) -> DataFrame:
     """Paragraphs that the model takes for a licence notice.
 
-    Returns doc_id, paragraph, text, family, probability, agreement (share of
+    Returns doc_id, paragraph (number of its first line), text, family, probability, agreement (share of
     the words of the family's closest notice found in the paragraph) and
     confirmed (agreement of at least ``agreement``).  Families with a smaller
     probability than an even chance are unknown and give no row.
@@ -174,21 +216,25 @@ def license_notices(docs: DataFrame, model: Model, agreement: float = 0.7) -> Da
     rows = [(f, family, w) for family, weights in model.weights.items() for f, w in weights.items()]
     table = spark.createDataFrame(rows, "feature string, family string, weight double")
     bias = F.create_map(*[F.lit(x) for item in model.bias.items() for x in item])
-    found, needed = paragraphs(docs), needed_words(model)
-    if needed is not None:
+    needed = needed_words(model)
+    if needed is None:
+        found = paragraphs(docs)
+    else:
         pattern = "(?<![\\p{L}\\p{N}])(?:" + "|".join(map(re.escape, sorted(needed))) + ")(?![\\p{L}\\p{N}])"
-        found = found.filter(F.lower("text").rlike(pattern))
+        telling = F.lower("text").rlike(pattern)
+        found = paragraphs(docs.filter(telling)).filter(telling)
     found = found.withColumn("words", _words(F.col("text")))
     pairs = F.transform("words", lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))
     features = F.array_distinct(F.concat("words", pairs))
+    place = ["doc_id", "source", "paragraph", "n_lines", "text"]
     # The feature table is bounded by the notices' words and pairs.
     scored = (
         found.withColumn("feature", F.explode(features))
         .join(F.broadcast(table), "feature")
-        .groupBy("doc_id", "paragraph", "text", "family")
+        .groupBy(*place, "family")
         .agg(F.sum("weight").alias("score"))
         .withColumn("score", F.col("score") + bias[F.col("family")])
-        .groupBy("doc_id", "paragraph", "text")
+        .groupBy(*place)
         .agg(F.max_by(F.struct("family", "score"), F.struct("score", "family")).alias("best"))
         .filter("best.score >= 0")
         .withColumn("words", F.array_distinct(_words(F.col("text"))))
@@ -202,14 +248,15 @@ def license_notices(docs: DataFrame, model: Model, agreement: float = 0.7) -> Da
         share = F.greatest(*shares) if len(shares) > 1 else shares[0]
         here = F.col("best.family") == family
         agreed = F.when(here, share) if agreed is None else agreed.when(here, share)
-    return scored.select(
+    found = _apart(scored.withColumn("agreement", agreed))
+    return found.select(
         "doc_id",
         "paragraph",
         "text",
         F.col("best.family").alias("family"),
         (1 / (1 + F.exp(-F.col("best.score")))).alias("probability"),
-        agreed.alias("agreement"),
-        (agreed >= agreement).alias("confirmed"),
+        "agreement",
+        (F.col("agreement") >= agreement).alias("confirmed"),
     )
 
 

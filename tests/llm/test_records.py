@@ -19,6 +19,23 @@ def test_notices_are_found_and_ordinary_text_is_not(spark, odd_docs):
     assert found == {(101, 1, "mit"), (103, 0, "gpl")}
 
 
+def test_wrapped_notices_are_found(spark):
+    model = licenses.train([f"An ordinary paragraph about the weather in place {i} and what people say of it" for i in range(300)])
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    rows = [(1, f"A title\n\n{mit}"), (2, gpl), (3, f"{bsd}\n *\n * Released under the MIT License.\n{gpl}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licenses.license_notices(docs, model).filter("confirmed").collect())
+    assert found == [(1, 2, "mit"), (2, 0, "gpl"), (3, 0, "bsd"), (3, 4, "mit"), (3, 5, "gpl")]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://www.A.example/x", "2024-01-01 10:00:00", 200, {"ETag": "a", "Content-Type": "t"}),
