@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 
 #: Wording of the usual notices of each licence family.
 NOTICES = {
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+    ],
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -40,10 +44,26 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-sa": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "cc0": [
+        "Licensed under CC0 1.0.",
+        "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal Public Domain Dedication.",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
     ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+    ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in the Software without restriction.",
@@ -51,6 +71,17 @@ NOTICES = {
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
 }
 
+#: Words that name a licence: a notice that has one is only met by a paragraph that has it too.
+NAMES = {"affero", "apache", "bsd", "cc", "cc0", "commons", "general", "gnu", "isc", "lesser", "mit", "mozilla", "2.0"}
+NAMES |= {"nc", "noncommercial", "sa", "sharealike"}
+#: Word pairs that make a notice another licence's, unless the notice has them itself.
+VARIANTS = {
+    "cc": ["by nc", "by nd", "by sa", "nc nd", "nc sa"]
+    + [f"attribution {x}" for x in ("noncommercial", "noderivatives", "noderivs", "sharealike")]
+    + [f"noncommercial {x}" for x in ("noderivatives", "noderivs", "sharealike")],
+    "gnu": ["affero general", "free documentation", "lesser general", "library general"],
+}
+
 #: Words that a notice's lines between its first and last may have: twice those of the longest.
 REACH = 2 * max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
 
@@ -204,12 +235,25 @@ def ordinary_paragraphs(docs: DataFrame, limit: int = 2000) -> list[str]:
     return [row["p"] for row in sample.orderBy("h", "p").limit(limit).collect()]
 
 
+def _named(notice: str) -> Column:
+    """The paragraph has the names in the notice, and none of a variant of its licence."""
+    words = words_in(notice)
+    names = sorted(NAMES & set(words))
+    named = F.size(F.array_intersect("words", F.array(*map(F.lit, names)))) == len(names) if names else F.lit(True)
+    kind = "gnu" if "gnu" in words else "cc" if {"cc", "commons"} & set(words) else None
+    others = [pair for pair in VARIANTS.get(kind, []) if pair not in features_in(words)]
+    if others:
+        apart = "|".join(pair.replace(" ", "[^\\p{L}\\p{N}]+") for pair in others)
+        named &= ~F.lower("text").rlike(f"(?<![\\p{{L}}\\p{{N}}])(?:{apart})(?![\\p{{L}}\\p{{N}}])")
+    return named
+
+
 def license_notices(docs: DataFrame, model: Model, agreement: float = 0.7) -> DataFrame:
     """Paragraphs that the model takes for a licence notice.
 
     Returns doc_id, paragraph (number of its first line), text, family, probability, agreement (share of
     the words of the family's closest notice found in the paragraph) and
-    confirmed (agreement of at least ``agreement``).  Families with a smaller
+    confirmed (agreement of at least ``agreement``, and no other licence named).  Families with a smaller
     probability than an even chance are unknown and give no row.
     """
     spark = docs.sparkSession
@@ -244,11 +288,13 @@ def license_notices(docs: DataFrame, model: Model, agreement: float = 0.7) -> Da
         shares = []
         for notice in notices:
             known = sorted(set(words_in(notice)))
-            shares.append(F.size(F.array_intersect("words", F.array(*map(F.lit, known)))) / len(known))
+            share = F.size(F.array_intersect("words", F.array(*map(F.lit, known)))) / len(known)
+            shares.append(F.struct(share.alias("share"), _named(notice).alias("named")))
         share = F.greatest(*shares) if len(shares) > 1 else shares[0]
         here = F.col("best.family") == family
         agreed = F.when(here, share) if agreed is None else agreed.when(here, share)
-    found = _apart(scored.withColumn("agreement", agreed))
+    scored = scored.withColumn("agreed", agreed)
+    found = _apart(scored.select("*", F.col("agreed.share").alias("agreement"), F.col("agreed.named").alias("named")))
     return found.select(
         "doc_id",
         "paragraph",
@@ -256,7 +302,7 @@ def license_notices(docs: DataFrame, model: Model, agreement: float = 0.7) -> Da
         F.col("best.family").alias("family"),
         (1 / (1 + F.exp(-F.col("best.score")))).alias("probability"),
         "agreement",
-        (F.col("agreement") >= agreement).alias("confirmed"),
+        ((F.col("agreement") >= agreement) & F.col("named")).alias("confirmed"),
     )
 
 

@@ -36,6 +36,23 @@ in the Software without restriction, including without limitation the rights"""
     assert found == [(1, 2, "mit"), (2, 0, "gpl"), (3, 0, "bsd"), (3, 4, "mit"), (3, 5, "gpl")]
 
 
+def test_related_licences_are_told_apart(spark):
+    model = licenses.train([f"An ordinary paragraph about the weather in place {i} and what people say of it" for i in range(300)])
+    rows = [(f"{family} {i}", notice) for family, notices in licenses.NOTICES.items() for i, notice in enumerate(notices)]
+    unlisted = [
+        "Licensed under CC BY-ND 4.0.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-\nNoDerivatives 4.0 International License.",
+        "This work is licensed under the GNU Free Documentation License, version 1.3.",
+        "Licensed under the Apache License, Version 1.1.",
+        "Released under the Artistic License.",
+    ]
+    docs = spark.createDataFrame(rows + [(text, text) for text in unlisted], "doc_id string, text string")
+    found = {r.doc_id: r.family for r in licenses.license_notices(docs, model).filter("confirmed").collect()}
+    assert found == {name: name.split(" ")[0] for name, _ in rows}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://www.A.example/x", "2024-01-01 10:00:00", 200, {"ETag": "a", "Content-Type": "t"}),
