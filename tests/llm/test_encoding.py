@@ -10,9 +10,10 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from pricetrail.llm import byte_bpe, chat, packing
+from pricetrail.llm import byte_bpe, chat, packing, rank_arrays
 
 RANKS = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+VOCABULARY = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 WORDS = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
 
@@ -34,6 +35,32 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(odd_docs):
     assert digests == [(d, len(i), sha(" ".join(map(str, i))), sha(t)) for d, t, i in ids]
 
 
+def test_rank_arrays_equal_the_tokenizers_library(odd_docs, no_docs):
+    plain = Tokenizer.from_file(VOCABULARY)
+    texts = sorted((r.doc_id, r.text or "") for r in odd_docs.collect())
+    encoded = rank_arrays.encoded(odd_docs, VOCABULARY)
+    ids = [(doc_id, plain.encode(text, add_special_tokens=False).ids) for doc_id, text in texts]
+    assert sorted((r.doc_id, list(r.ids)) for r in encoded.collect()) == ids
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    digests = sorted(map(tuple, rank_arrays.digests(encoded, VOCABULARY).collect()))
+    assert digests == [(d, len(i), sha(np.array(i, "<u4").tobytes()), sha(t.encode())) for (d, t), (_, i) in zip(texts, ids)]
+    assert rank_arrays.encoded(no_docs, VOCABULARY).count() == 0
+
+
+def test_rank_arrays_on_random_strings_long_words_and_special_tokens():
+    # Made up for the test: few letters make many overlapping merges.
+    rnd = np.random.default_rng(3)
+    pools = ["the int", "'ll 've 12\n\t", "äöß日本😀\u3000\u0085 ", "etaoin"]
+    texts = ["".join(rnd.choice(list(pools[i % 4]), rnd.integers(1, 40))) for i in range(4000)]
+    texts += ["<|endoftext|>", "a <|endoftext|><|endoftext|> b", "<|endoftext|", "ab" * 300, "".join(rnd.choice(list("etaoin"), 5000)), ""]
+    plain, own = Tokenizer.from_file(VOCABULARY), rank_arrays.RankArrays(open(VOCABULARY, encoding="utf-8").read())
+    found = own.encode_all(texts)
+    assert found == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [own.decode(ids) for ids in found] == texts
+    ids = rnd.integers(0, 50257, (500, 4)).tolist()
+    assert [own.decode(i) for i in ids] == [plain.decode(i, skip_special_tokens=False) for i in ids]
+
+
 def test_every_token_is_packed_once_without_gaps(odd_docs):
     tokenizer = Tokenizer.from_file(WORDS)
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
