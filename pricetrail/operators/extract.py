@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions import html_facts
@@ -44,6 +44,30 @@ _KIND_DDL = {
 }
 
 
+#: The filter of wanted pages has 64 times as many bits: at most a few MB, whatever the tables' size.
+FILTER_WORDS = 1 << 18
+
+
+def _place(page_id: str) -> tuple[Column, Column]:
+    """The word of the filter that speaks for a page, and the page's bit in it."""
+    spread = F.xxhash64(page_id)
+    return F.pmod(spread, F.lit(FILTER_WORDS)), F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({page_id}), 58)))")
+
+
+def wanted_bodies(bodies: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bodies whose page_id is in ``wanted``, and perhaps a few more.
+
+    A Bloom filter with one hash function: pages set bits in at most
+    ``FILTER_WORDS`` words, which every task gets.  Its size is fixed, so the
+    plan is the same for any number of pages; if very many are wanted, more
+    others pass, and the caller's exact join removes them.
+    """
+    word, bit = _place("page_id")
+    words = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return bodies.join(F.broadcast(words), passes, "left_semi")
+
+
 def facts_ddl(kinds) -> str:
     parts = ["page_id bigint", "parse_error string"]
     parts += [_KIND_DDL[k] for k in html_facts.ALL_KINDS if k in kinds]
@@ -59,8 +83,9 @@ def parse_pages(
 ) -> DataFrame:
     """Parse (page_id, html) rows; one row per distinct page_id.
 
-    With ``only``, facts are kept for its page ids alone.  They are joined
-    after the parse, so the bodies stay where the scan read them.
+    With ``only``, facts are kept for its page ids alone.  A filter of fixed
+    size drops nearly all other pages before the parse; the exact join comes
+    after it, so the bodies stay where the scan read them.
     ``kinds`` picks what to read: title, pager, offers, listing, tds.
     The result feeds several branches of a job, so it is persisted
     (memory, spilling to disk) to parse every page once; lost partitions
@@ -72,7 +97,10 @@ def parse_pages(
     def run(batches):
         return html_facts.parse_batches(batches, kinds, prof)
 
-    facts = bodies.select("page_id", "html").mapInArrow(run, facts_ddl(kinds))
+    bodies = bodies.select("page_id", "html")
+    if only is not None:
+        bodies = wanted_bodies(bodies, only)
+    facts = bodies.mapInArrow(run, facts_ddl(kinds))
     if only is not None:
         facts = facts.join(only.select("page_id"), "page_id", "left_semi")
     # Copies of one fetch are identical; keep one parsed row per page.

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pricetrail.functions.columns import is_valid_url
 from pricetrail.operators.extract import parse_pages
 from pricetrail.operators.offers import product_records
-from pricetrail.plans.common import fetch_reason, rejects, union_all
+from pricetrail.plans.common import fetch_reason, rejects, store_rejects, stored_snapshot, union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
+from pricetrail.session import kept, releasing
 from pricetrail.sources.landed import (
     PAGES,
     WATCHLISTS,
@@ -141,11 +142,11 @@ def build_basket_snapshot(
     # One hash partitioning on (run, basket) serves the name dedupe and the
     # basket-level counts.
     part = good.repartition("snapshot_id", "basket_name")
-    kept = basket_items(part, ["snapshot_id", "basket_name"], ["item_pos"])
+    chosen = basket_items(part, ["snapshot_id", "basket_name"], ["item_pos"])
     wb = Window.partitionBy("snapshot_id", "basket_name")
     n_requested = watchlists.select("basket_name", F.size("urls").cast("bigint").alias("n_requested"))
-    kept = (
-        kept.withColumn("n_found", F.count(F.lit(1)).over(wb))
+    chosen = (
+        chosen.withColumn("n_found", F.count(F.lit(1)).over(wb))
         .withColumn("timestamp", F.max("fetched_at").over(wb))
         .join(n_requested, "basket_name")
         .withColumn(
@@ -155,8 +156,8 @@ def build_basket_snapshot(
             ),
         )
     )
-    snapshot = kept.select(*SNAPSHOT_COLUMNS)
-    items = kept.select(
+    snapshot = chosen.select(*SNAPSHOT_COLUMNS)
+    items = chosen.select(
         "snapshot_id",
         F.col("basket_name").alias("group_name"),
         "name",
@@ -263,17 +264,41 @@ def watchlist_expand_job(spark: SparkSession, root: str) -> DataFrame:
     return watchlist_expand(read_table(spark, root, WATCHLISTS))
 
 
-def request_validate_job(spark: SparkSession, root: str) -> DataFrame:
-    return request_validate(watchlist_expand(read_table(spark, root, WATCHLISTS)))
+def request_validate_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """All requests, flagged; invalid ones also go to the reject table, without a run."""
+    requests = request_validate(watchlist_expand(read_table(spark, root, WATCHLISTS)))
+    invalid = requests.filter(~F.col("valid")).withColumn("snapshot_id", F.lit(None))
+    bad = rejects(
+        invalid, "request_validate", F.col("basket_name"), F.col("url"), F.lit("request"), F.lit("invalid url"), F.col("item_pos")
+    )
+    store_rejects(bad, "request_validate", reject_table)
+    return requests
 
 
-def page_scan_job(spark: SparkSession, root: str) -> DataFrame:
+def page_scan_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """The page of every request in every run; requests without a usable one also go to the reject table."""
     watchlists, pages = _inputs(spark, root)
-    return page_scan(request_validate(watchlist_expand(watchlists)), pages)
+    found = kept(page_scan(request_validate(watchlist_expand(watchlists)), pages))
+    bad = rejects(
+        found.filter(~F.col("usable")),
+        "page_scan",
+        F.col("basket_name"),
+        F.col("fetch_url"),
+        F.lit("fetch"),
+        fetch_reason(F.col("page_id"), F.col("http_status")),
+        F.col("item_pos"),
+        F.col("page_id"),
+    )
+    store_rejects(bad, "page_scan", reject_table)
+    return found
 
 
-def basket_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_basket_snapshot(*_inputs(spark, root)).snapshot
+def basket_snapshot_job(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """The basket snapshot of every run, as stored in the archive along with its rejections."""
+    watchlists, pages = _inputs(spark, root)
+    with releasing():
+        result = build_basket_snapshot(watchlists, pages)
+        return stored_snapshot(pages, DATASET, result.snapshot, result.rejects, archive)
 
 
 def basket_status_job(spark: SparkSession, root: str) -> DataFrame:

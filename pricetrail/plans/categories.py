@@ -26,8 +26,9 @@ from pricetrail.functions.columns import parse_price, title_label
 from pricetrail.operators.extract import parse_pages
 from pricetrail.operators.listings import listing_errors, listing_tiles, page_count, page_plan
 from pricetrail.plans.baskets import basket_items
-from pricetrail.plans.common import fetch_reason, rejects, union_all
+from pricetrail.plans.common import fetch_reason, rejects, store_rejects, stored_snapshot, union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
+from pricetrail.session import releasing
 from pricetrail.sources.landed import (
     CATEGORY_SEEDS,
     PAGES,
@@ -58,6 +59,7 @@ class CategoryResult:
     plan: DataFrame
     page_results: DataFrame
     products: DataFrame
+    unplanned: DataFrame
     rejects: DataFrame
     items: DataFrame
 
@@ -168,7 +170,8 @@ def build_category_snapshot(
     seed_missing = per_run(all_runs, seed_req).join(
         seed_hits.select("snapshot_id", "category_name"), ["snapshot_id", "category_name"], "left_anti"
     )
-    bad = [
+    # Categories without a plan: no usable seed page, or no page count on it.
+    unplanned = [
         rejects(seed_missing, DATASET, F.col("category_name"), F.col("seed_url"), F.lit("fetch"),
                 F.lit("no landed page in the run")),
         rejects(seed_hits.filter(F.col("http_status") != 200), DATASET, F.col("category_name"),
@@ -181,6 +184,9 @@ def build_category_snapshot(
                 F.col("seed_url"), F.lit("parse"),
                 F.coalesce(F.col("parse_error"), F.lit("no valid page count")),
                 page_id=F.col("page_id")),
+    ]
+    bad = [
+        *unplanned,
         rejects(later.filter(F.col("http_status").isNull() | (F.col("http_status") != 200)),
                 DATASET, F.col("category_name"), F.col("url"), F.lit("fetch"),
                 fetch_reason(F.col("page_id"), F.col("http_status")), page_id=F.col("page_id")),
@@ -195,6 +201,7 @@ def build_category_snapshot(
         plan=plan,
         page_results=page_results,
         products=products,
+        unplanned=union_all(unplanned),
         rejects=union_all(bad),
         items=items,
     )
@@ -204,9 +211,17 @@ def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, CATEGORY_SEEDS), read_table(spark, root, PAGES)
 
 
-def category_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_category_snapshot(*_inputs(spark, root)).snapshot
+def category_snapshot_job(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """The category snapshot of every run, dearest first, as stored along with its rejections."""
+    seeds, pages = _inputs(spark, root)
+    with releasing():
+        result = build_category_snapshot(seeds, pages)
+        found = stored_snapshot(pages, DATASET, result.snapshot, result.rejects, archive)
+    return found.orderBy("snapshot_id", "category_name", F.col("price").desc(), "name")
 
 
-def category_page_plan_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_category_snapshot(*_inputs(spark, root)).plan
+def category_page_plan_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """The page plan of every category and run; categories without one go to the reject table."""
+    result = build_category_snapshot(*_inputs(spark, root))
+    store_rejects(result.unplanned.withColumn("dataset", F.lit("category_page_plan")), "category_page_plan", reject_table)
+    return result.plan

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.session import work_path
+from pricetrail.sources.run_store import RunStore
+
 REJECT_COLUMNS = (
     "dataset",
     "snapshot_id",
@@ -59,3 +64,37 @@ def union_all(dfs) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
+
+
+def store_rejects(rows: DataFrame, dataset: str, path: str | None = None) -> str:
+    """Write a job's rejections to a reject table of their own and return its path.
+
+    Without ``path`` the table goes to a fresh folder below the cluster's
+    shared one.
+    """
+    path = path or work_path(rows.sparkSession, "rejects", f"{dataset}-{uuid.uuid4().hex}")
+    rows.select(*REJECT_COLUMNS).write.parquet(path)
+    return path
+
+
+def page_rejects(errors: DataFrame, pages: DataFrame, dataset: str) -> DataFrame:
+    """Pages that a job couldn't read (page_id, reason), as rows of the reject table."""
+    index = pages.select("page_id", "snapshot_id", "url").dropDuplicates(["page_id"])
+    found = errors.groupBy("page_id").agg(F.min("reason").alias("reason")).join(index, "page_id")
+    return rejects(
+        found, dataset, F.col("url"), F.col("url"), F.lit("parse"), F.col("reason"), page_id=F.col("page_id")
+    )
+
+
+def stored_snapshot(
+    pages: DataFrame, dataset: str, rows: DataFrame, bad: DataFrame, archive: str | None = None
+) -> DataFrame:
+    """Store a snapshot job's rows and rejections of all runs of ``pages``; return the rows as stored.
+
+    Without ``archive`` they go to a fresh archive below the cluster's shared
+    folder.
+    """
+    spark = pages.sparkSession
+    store = RunStore(spark, archive or work_path(spark, "archive", f"{dataset}-{uuid.uuid4().hex}"))
+    store.commit(pages, {dataset: rows, "rejects": bad})
+    return store.read(dataset)

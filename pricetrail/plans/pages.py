@@ -9,6 +9,8 @@ remove every row of a failing page and report it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,9 @@ from pricetrail.operators.sets import (
     set_offers,
     table_cells,
 )
-from pricetrail.plans.common import union_all
+from pricetrail.plans.common import page_rejects, rejects, store_rejects, union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
+from pricetrail.session import kept, work_path
 from pricetrail.sources.landed import PAGES, read_table, usable_bodies
 
 
@@ -234,8 +237,14 @@ def offer_ladder_job(spark: SparkSession, root: str) -> DataFrame:
     return offer_ladder(page_facts(_pages(spark, root), ["offers"]))
 
 
-def first_offer_job(spark: SparkSession, root: str) -> DataFrame:
-    return first_offer_rows(page_facts(_pages(spark, root), ["offers"]))
+def first_offer_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """Products of all complete first offers; other product pages go to the reject table."""
+    pages = _pages(spark, root)
+    facts = page_facts(pages, ["offers"])
+    bad = first_offer(facts).filter(F.col("error").isNotNull()).select("page_id", F.col("error").alias("reason"))
+    asked = pages.filter(is_product_url(F.col("url"), DEFAULT_PROFILE))
+    store_rejects(page_rejects(bad, asked, "first_offer"), "first_offer", reject_table)
+    return first_offer_rows(facts)
 
 
 def page_titles_job(spark: SparkSession, root: str) -> DataFrame:
@@ -246,25 +255,49 @@ def listing_spans_job(spark: SparkSession, root: str) -> DataFrame:
     return listing_span_rows(page_facts(_pages(spark, root), ["listing"]))
 
 
-def after_marker_job(spark: SparkSession, root: str) -> DataFrame:
-    facts = page_facts(_pages(spark, root), ["listing"])
+def after_marker_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """Listing spans after each page's marker; pages without a usable one go to the reject table."""
+    pages = _pages(spark, root)
+    facts = page_facts(pages, ["listing"])
+    store_rejects(page_rejects(marker_rejects(facts), pages, "after_marker"), "after_marker", reject_table)
     return after_marker_spans(facts.filter(F.col("has_listing")))
 
 
-def listing_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return listing_products(page_facts(_pages(spark, root), ["listing"]))
+def listing_products_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """Products of all listings; pages without a marker or with a cut-off tile go to the reject table."""
+    pages = _pages(spark, root)
+    facts = page_facts(pages, ["listing"])
+    bad = listing_errors(facts.filter(F.col("has_listing")))
+    store_rejects(page_rejects(bad, pages, "listing_products"), "listing_products", reject_table)
+    return listing_products(facts)
 
 
-def set_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    return set_catalog_rows(page_facts(_pages(spark, root), ["tds"]))
+def set_catalog_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """Declared products of all set pages; pages with a bad id go to the reject table."""
+    pages = _pages(spark, root)
+    facts = page_facts(pages, ["tds"])
+    bad = catalog_errors(catalog_entries(table_cells(facts)))
+    store_rejects(page_rejects(bad, pages, "set_catalog"), "set_catalog", reject_table)
+    return set_catalog_rows(facts)
 
 
-def set_cells_job(spark: SparkSession, root: str) -> DataFrame:
-    return set_cell_rows(page_facts(_pages(spark, root), ["tds"]))
+def set_cells_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """Basket cells of all set pages; pages with a malformed cell go to the reject table."""
+    pages = _pages(spark, root)
+    facts = page_facts(pages, ["tds"])
+    bad = first_error(cell_entries(table_cells(facts)))
+    store_rejects(page_rejects(bad, pages, "set_cells"), "set_cells", reject_table)
+    return set_cell_rows(facts)
 
 
-def set_offers_job(spark: SparkSession, root: str) -> DataFrame:
-    return set_offer_rows(page_facts(_pages(spark, root), ["tds"]))
+def set_offers_job(spark: SparkSession, root: str, reject_table: str | None = None) -> DataFrame:
+    """Offers of all set pages; pages with a malformed cell or a missing field go to the reject table."""
+    pages = _pages(spark, root)
+    facts = page_facts(pages, ["tds"])
+    cells = cell_entries(table_cells(facts))
+    bad = first_error(cells).unionByName(first_error(set_offers(cells)))
+    store_rejects(page_rejects(bad, pages, "set_offers"), "set_offers", reject_table)
+    return set_offer_rows(facts)
 
 
 def set_baskets_job(spark: SparkSession, root: str) -> DataFrame:
@@ -281,9 +314,27 @@ def product_conform_job(spark: SparkSession, root: str) -> DataFrame:
     return product_conform(page_facts(_pages(spark, root), ["offers", "listing", "tds"]))
 
 
-def page_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    pages = _pages(spark, root)
-    return page_errors(pages, page_facts(pages, ["offers", "listing", "tds"]))
+def quarantine(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:
+    """(rows, errors): the product rows of all pages without any error, and the pages with one.
+
+    Both come from one parse of the pages.  A page with an error keeps no
+    row; the rows of the others are complete.
+    """
+    facts = page_facts(pages, ["offers", "listing", "tds"], profile)
+    errors = kept(page_errors(pages, facts, profile))
+    return product_conform(facts, profile).join(errors, "page_id", "left_anti"), errors
+
+
+def page_quarantine_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The pages with an error.  The tables ``rows`` and ``rejects`` below ``target`` hold both outputs."""
+    target = target or work_path(spark, "quarantine", uuid.uuid4().hex)
+    rows, errors = quarantine(_pages(spark, root))
+    rows.write.parquet(f"{target}/rows")
+    bad = rejects(
+        errors, "page_quarantine", F.col("source"), F.col("url"), F.lit("parse"), F.col("reason"), page_id=F.col("page_id")
+    )
+    store_rejects(bad, "page_quarantine", f"{target}/rejects")
+    return errors
 
 
 def marker_rejects(facts: DataFrame) -> DataFrame:

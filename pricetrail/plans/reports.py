@@ -436,7 +436,7 @@ def drop_null_columns(df: DataFrame) -> DataFrame:
 
 
 def full_product_record(snapshot: DataFrame) -> DataFrame:
-    """Basket rows with every flat product-record field, the set-only ones null."""
+    """Basket rows with every field of the product record, the set-only ones null."""
     return snapshot.select(
         "snapshot_id",
         "basket_name",
@@ -451,6 +451,7 @@ def full_product_record(snapshot: DataFrame) -> DataFrame:
         "shop_name",
         "shop_id",
         F.lit(None).cast("int").alias("n_opinions"),
+        "offers",
         "status",
         "timestamp",
     )

@@ -43,9 +43,9 @@ from pricetrail.operators.sets import (
     set_status,
     table_cells,
 )
-from pricetrail.plans.common import fetch_reason, rejects, union_all
+from pricetrail.plans.common import fetch_reason, rejects, stored_snapshot, union_all
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
-from pricetrail.session import kept
+from pricetrail.session import kept, releasing
 from pricetrail.sources.landed import (
     PAGES,
     SET_REQUESTS,
@@ -247,5 +247,9 @@ def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, SET_REQUESTS), read_table(spark, root, PAGES)
 
 
-def set_comparison_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_set_comparison(*_inputs(spark, root)).comparison
+def set_comparison_job(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """The set comparison of every run, as stored in the archive along with its rejections."""
+    set_requests, pages = _inputs(spark, root)
+    with releasing():
+        result = build_set_comparison(set_requests, pages)
+        return stored_snapshot(pages, DATASET, result.comparison, result.rejects, archive)

@@ -12,6 +12,7 @@ from pricetrail.plans.baskets import build_basket_snapshot
 from pricetrail.plans.health import fetch_health, page_kinds
 from pricetrail.plans.reports import number_in_order, sort_by_price
 from pricetrail.sources.landed import read_table
+from pricetrail.sources.run_store import RunStore
 from pricetrail.streaming.pages_stream import streaming_basket_snapshot, streaming_fetch_health
 
 
@@ -62,7 +63,7 @@ def test_snapshot_write_rerun_replaces_partitions(spark, data_dir, scratch_dir):
     first = sorted(snapshot_write(spark, small(data_dir), archive).collect())
     second = sorted(snapshot_write(spark, small(data_dir), archive).collect())
     assert first == second
-    stored = spark.read.parquet(os.path.join(archive, "dataset=basket_snapshot"))
+    stored = RunStore(spark, archive).read("basket_snapshot")
     direct = build_basket_snapshot(
         read_table(spark, small(data_dir), "watchlists"), read_table(spark, small(data_dir), "fetched_pages")
     ).snapshot

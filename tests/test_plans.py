@@ -7,20 +7,28 @@ import re
 
 import pytest
 
-from pricetrail.plans.baskets import basket_snapshot_job
-from pricetrail.plans.categories import category_snapshot_job
-from pricetrail.plans.prices import product_price_history_job
-from pricetrail.plans.sets import set_comparison_job
+from pricetrail.operators.extract import wanted_bodies
+from pricetrail.plans.baskets import build_basket_snapshot
+from pricetrail.plans.categories import build_category_snapshot
+from pricetrail.plans.prices import listed_products
+from pricetrail.plans.sets import build_set_comparison
+from pricetrail.sources.landed import read_table
 
+JOBS = {
+    "watchlists": lambda requests, pages: build_basket_snapshot(requests, pages).snapshot,
+    "category_seeds": lambda requests, pages: build_category_snapshot(requests, pages).snapshot,
+    "set_requests": lambda requests, pages: build_set_comparison(requests, pages).comparison,
+    "fetched_pages": lambda _, pages: listed_products(pages),
+}
 
-@pytest.mark.parametrize(
-    "job", [basket_snapshot_job, category_snapshot_job, set_comparison_job, product_price_history_job]
-)
-def test_no_exchange_carries_bodies(spark, data_dir, job, capsys):
+
+@pytest.mark.parametrize("requests", JOBS)
+def test_no_exchange_carries_bodies(spark, data_dir, requests, capsys):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        job(spark, os.path.join(data_dir, "sf0.001")).explain("formatted")
+        root = os.path.join(data_dir, "sf0.001")
+        JOBS[requests](read_table(spark, root, requests), read_table(spark, root, "fetched_pages")).explain("formatted")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = capsys.readouterr().out
@@ -28,3 +36,13 @@ def test_no_exchange_carries_bodies(spark, data_dir, job, capsys):
     assert any(node == "MapInArrow" and "html#" in columns for node, columns in inputs)
     moved = [columns for node, columns in inputs if node in ("Exchange", "BroadcastExchange", "Sort")]
     assert moved and not any("html#" in columns for columns in moved)
+
+
+def test_only_wanted_bodies_reach_the_parser(spark):
+    bodies = spark.range(-5000, 5000).selectExpr("id as page_id", "'<p>' as html")
+    wanted = spark.range(-50, 50).selectExpr("id * 7 as page_id", "'x' as more")
+    passed = {r.page_id for r in wanted_bodies(bodies, wanted.union(wanted)).collect()}
+    assert {7 * i for i in range(-50, 50)} <= passed
+    # Bits are set for 100 of 16 million places, so hardly any other page passes.
+    assert len(passed) <= 102
+    assert wanted_bodies(bodies, wanted.limit(0)).count() == 0
