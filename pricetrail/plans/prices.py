@@ -14,6 +14,8 @@ aggregation, and page-level minima are array expressions on the page row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from pricetrail.operators.offers import product_records
 from pricetrail.profile import DEFAULT_PROFILE, SiteProfile
 from pricetrail.sources.landed import PAGES, product_bodies, read_table
 
+#: A price, or the mean of two.
+MEDIAN_TYPE = "decimal(13,3)"
+
 
 def usable_product_meta(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Metadata of usable fetches of offer-list URLs (copies collapse later)."""
@@ -84,6 +89,33 @@ def price_change_events(history: DataFrame) -> DataFrame:
     ).withColumn("change", (F.col("price") - F.col("prev_price")).cast(CHANGE_TYPE))
 
 
+def price_spikes(history: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """One-off jumps of a product's listed price, against the medians of the three rows before and after.
+
+    A price is a spike if it lies at least ``threshold`` below ('low') or
+    above ('high') both medians.  At the ends of a history fewer rows count;
+    the median of two is their mean.  A price that changes and stays is none.
+    """
+    w = Window.partitionBy("part_id").orderBy("snapshot_id")
+
+    def median(near) -> Column:
+        prices = F.array_sort(F.array_compact(F.array(*(near("price", i).over(w) for i in (1, 2, 3)))))
+        middle = F.get(prices, F.floor((F.size(prices) - 1) / 2).cast("int")) + F.get(prices, F.floor(F.size(prices) / 2).cast("int"))
+        return (middle / 2).cast(MEDIAN_TYPE)
+
+    near = [F.col("before_price"), F.col("after_price")]
+    bound = Decimal(str(threshold))
+    low = F.col("price") <= F.least(*near) * F.lit(1 - bound)
+    high = F.col("price") >= F.greatest(*near) * F.lit(1 + bound)
+    return (
+        history.filter(F.col("price").isNotNull())
+        .withColumn("before_price", median(F.lag))
+        .withColumn("after_price", median(F.lead))
+        .filter((near[0] > 0) & (near[1] > 0) & (low | high))
+        .select("part_id", "snapshot_id", F.when(low, "low").otherwise("high").alias("direction"), "price", *near)
+    )
+
+
 def priced_offers(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Every offer of every distinct usable product page with its parsed price.
 
@@ -315,3 +347,7 @@ def product_price_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return product_price_trend(
         product_price_history(listed_products(pages)), F.lit(first).cast("timestamp_ntz")
     )
+
+
+def price_spikes_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_spikes(product_price_history_job(spark, root))

@@ -20,6 +20,7 @@ pivots it when a caller wants one price column per basket.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,9 @@ COMPARISON_COLUMNS = (
     "timestamp",
 )
 
+#: Baskets that the wide table always shows.
+USUAL_BASKETS = tuple(f"basket_{i}" for i in range(6))
+
 
 @dataclass
 class SetResult:
@@ -234,6 +238,35 @@ def present_wide(long_rows: DataFrame, basket_names, keys=("page_id", "name", "b
     )
 
 
+def comparison_table(comparison: DataFrame) -> DataFrame:
+    """The set comparison with one line per product and one price column per basket, oldest first.
+
+    The columns basket_0 to basket_5 are always there; each other basket of
+    the input adds one under its own name, numbered only if it would clash
+    with another column.  All sets share one pivot, whatever their number.
+    """
+    fixed = [c for c in COMPARISON_COLUMNS if c not in ("basket_name", "price")]
+    names = [r[0] for r in comparison.select("basket_name").distinct().collect()]
+    baskets = [*USUAL_BASKETS, *sorted(set(names) - set(USUAL_BASKETS))]
+    taken, columns = {c.lower() for c in (*fixed, *USUAL_BASKETS)}, list(USUAL_BASKETS)
+    for name in baskets[len(columns) :]:
+        column = next(c for c in chain([name], (f"{name}_{i}" for i in count(2))) if c.lower() not in taken)
+        taken.add(column.lower())
+        columns.append(column)
+    # Baskets are numbered for the pivot, as their names may hold dots or differ only by case.
+    number = F.array_position(F.array(*map(F.lit, baskets)), F.col("basket_name"))
+    wide = (
+        comparison.select(*(F.col(c).alias(f"f{i}") for i, c in enumerate(fixed)), number.alias("basket"), "price")
+        .groupBy(*(f"f{i}" for i in range(len(fixed))))
+        .pivot("basket", list(range(1, len(baskets) + 1)))
+        .agg(F.max("price").cast(PRICE_TYPE))
+        .toDF(*fixed, *columns)
+    )
+    keys = fixed.index("cheapest_shop")
+    quoted = [f"`{c.replace('`', '``')}`" for c in (*fixed[:keys], *columns, *fixed[keys:])]
+    return wide.select(*quoted).orderBy("timestamp")
+
+
 def basket_order(long_rows: DataFrame) -> DataFrame:
     """Basket names with their row counts, largest first (ties by name)."""
     return (
@@ -253,3 +286,7 @@ def set_comparison_job(spark: SparkSession, root: str, archive: str | None = Non
     with releasing():
         result = build_set_comparison(set_requests, pages)
         return stored_snapshot(pages, DATASET, result.comparison, result.rejects, archive)
+
+
+def comparison_table_job(spark: SparkSession, root: str) -> DataFrame:
+    return comparison_table(kept(build_set_comparison(*_inputs(spark, root)).comparison))
