@@ -116,6 +116,63 @@ def price_spikes(history: DataFrame, threshold: float = 0.1) -> DataFrame:
     )
 
 
+def run_offers(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """(snapshot_id, part_id, shop_name, price): each shop's lowest price for each product in each run.
+
+    Offers come from the latest usable page of each product URL; the price is
+    null where none of the shop's prices parses.
+    """
+    chosen = latest_usable_product_pages(pages, profile)
+    facts = parse_pages(product_bodies(pages, profile), ["offers"], profile, only=chosen)
+    offers = facts.select("page_id", F.explode("offers").alias("o")).select(
+        "page_id", "o.part_id", "o.shop_name", parse_price(F.col("o.price_raw")).alias("price")
+    )
+    return (
+        chosen.join(offers.filter("part_id is not null and shop_name is not null"), "page_id")
+        .groupBy("snapshot_id", "part_id", "shop_name")
+        .agg(F.min("price").alias("price"))
+    )
+
+
+def offer_history(offers: DataFrame) -> DataFrame:
+    """Every shop's price for every product as periods of runs.
+
+    A period ends when a later run shows the shop at another price, or the
+    product without that shop.  Runs without any offer for the product, and
+    runs in which the shop's price doesn't parse, neither end a period nor
+    count.
+    """
+    # Number the runs that show the product: a shop that skips a number was missing there.
+    shown = offers.groupBy("part_id", "snapshot_id").agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+    product = Window.partitionBy("part_id")
+    shown = shown.withColumn("at", F.row_number().over(product.orderBy("snapshot_id"))).withColumn("last_at", F.max("at").over(product))
+    shop = Window.partitionBy("part_id", "shop_name")
+    order = shop.orderBy("snapshot_id")
+    absent = F.coalesce(F.col("at") - F.lag("at").over(order) > 1, F.lit(False))
+    seen = (
+        offers.join(shown, ["part_id", "snapshot_id"])
+        .withColumn("absent", absent.cast("int"))
+        .withColumn("absences", F.sum("absent").over(order))
+        .withColumn("gone", (F.col("last_at") > F.max("at").over(shop)).cast("int"))
+        .withColumn("all_absences", F.sum("absent").over(shop) + F.col("gone"))
+        .filter(F.col("price").isNotNull())
+    )
+    before = F.lag(F.struct("price", "absences")).over(order)
+    starts = F.coalesce(before != F.struct("price", "absences"), F.lit(True)).cast("int")
+    periods = seen.withColumn("starts", starts).withColumn("period", F.sum("starts").over(order)).withColumn("periods", F.sum("starts").over(shop))
+    return (
+        periods.groupBy("part_id", "shop_name", "period")
+        .agg(
+            F.min("snapshot_id").alias("first_snapshot_id"),
+            F.max("snapshot_id").alias("last_snapshot_id"),
+            F.first("price").alias("price"),
+            F.count(F.lit(1)).alias("n_runs"),
+            F.max((F.col("period") == F.col("periods")) & (F.col("absences") == F.col("all_absences"))).alias("is_current"),
+        )
+        .drop("period")
+    )
+
+
 def priced_offers(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Every offer of every distinct usable product page with its parsed price.
 
@@ -351,3 +408,7 @@ def product_price_trend_job(spark: SparkSession, root: str) -> DataFrame:
 
 def price_spikes_job(spark: SparkSession, root: str) -> DataFrame:
     return price_spikes(product_price_history_job(spark, root))
+
+
+def offer_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return offer_history(run_offers(_pages(spark, root)))

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from pricetrail.plans.build_prices import build_price_series, buy_now_report, forecast_backtest
-from pricetrail.plans.prices import price_spikes
+from pricetrail.plans.prices import offer_history, price_spikes
 from pricetrail.plans.product_master import product_master, product_sightings
 from pricetrail.plans.sets import COMPARISON_COLUMNS, build_set_comparison, comparison_table
 
@@ -104,6 +104,39 @@ def test_spikes_need_both_sides_to_disagree(spark):
     assert found(100, 1) == [] and found(5) == []
 
 
+def plain_periods(runs):
+    """Periods of every shop by walking through the runs: {run: {shop: price or None}} of one product."""
+    found, open_ = [], {}
+    for run in sorted(runs):
+        for shop in list(open_):
+            price = runs[run].get(shop, "absent")
+            if price is not None and price != open_[shop][2]:
+                found.append((shop, *open_.pop(shop), False))
+        for shop, price in runs[run].items():
+            if price is not None:
+                first, _, _, n = open_.get(shop, (run, run, price, 0))
+                open_[shop] = (first, run, price, n + 1)
+    return sorted(found + [(shop, *period, True) for shop, period in open_.items()])
+
+
+def test_offer_periods_equal_a_walk_through_the_runs(spark):
+    rnd = random.Random(6)
+    runs = {}
+    for part in ("1", "2", "3"):
+        for i in range(60):
+            shops = {s: rnd.choice([5, 5, 5, 6, None]) for s in "abcd" if rnd.random() < 0.85}
+            if rnd.random() < 0.8 and shops:
+                runs.setdefault(part, {})[f"r{i:02d}"] = shops
+    rows = [(run, part, s, p and Decimal(p)) for part, own in runs.items() for run, shops in own.items() for s, p in shops.items()]
+    offers = spark.createDataFrame(rows, "snapshot_id string, part_id string, shop_name string, price decimal(12,2)")
+    found = offer_history(offers).collect()
+    for part, own in runs.items():
+        mine = sorted(
+            (r.shop_name, r.first_snapshot_id, r.last_snapshot_id, int(r.price), r.n_runs, r.is_current) for r in found if r.part_id == part
+        )
+        assert mine == plain_periods(own)
+
+
 def test_product_fields_come_from_the_latest_page_that_has_them(spark):
     rows = [
         page_row("s", 1, f"{U}7;0280-0.htm", product_page(offer_div("7", " Old", "5", "s", brand="B1", category="C1")), seconds=1),
