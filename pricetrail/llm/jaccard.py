@@ -7,24 +7,29 @@ between sets:
 1. Equal sets are joined once.  Two similar sets share several of their
    smallest hashes, so a set most of whose smallest hashes occur nowhere else
    links with nothing and leaves early.
-2. The sets left are listed under their smallest hashes.  The most central set
-   of each list answers first: its overlap with the others is computed, and
+2. The sets left are listed under their rarest hashes.  A passage that many
+   texts share is common, so it brings none of them together.  The most central
+   set of each list answers first: its overlap with the others is computed, and
    links merge them into components.
 3. What the central sets didn't settle are pairs from different components.
    Lists are cut into blocks by position; two blocks meet only if position,
-   size and components allow a new link.  The overlap of two sets with the
-   same central set bounds their own overlap, which settles most pairs
-   without comparing them.
-
-No step forms all pairs of a group, and none drops a possible link.  Nulls and
-texts without words have empty sets, which link with nothing.  Repeated rows
-have equal sets.
+   size and components allow a new link.  The answers of a common central set
+   bound the overlap of two sets, and where the bounds leave it open, it is
+   derived from how both differ from the central set.
+
+No possible link is dropped.  Nulls and texts without words have empty sets,
+which link with nothing; an empty table has no groups.  Repeated rows have
+equal sets.  A very long text is one set like any other, worked on as a whole
+within one task.  Columns other than doc_id and text are ignored.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,89 +80,172 @@ def shingle_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-_ASK = "shard int, owners binary, codes binary, known binary"
+#: Hashes that one task compares at a time, about.
+SHARD_HASHES = 4_000_000
+
+
+def _shards(facts: DataFrame) -> int:
+    """In how many shards to count hashes, so that each fits into a task's memory."""
+    total = facts.agg(F.sum("n_shingles")).first()[0] or 0
+    return max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // SHARD_HASHES)
+
+
+def _by_shard(code: np.ndarray, shards: int):
+    """(shard, slice of the hashes) of ascending hashes; higher shards have higher hashes."""
+    shard = ((code >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    begin = np.flatnonzero(np.diff(shard, prepend=-1))
+    return [(int(shard[a]), slice(a, b)) for a, b in zip(begin, [*begin[1:], len(code)])]
+
+
+def _records(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def _binary(*names: str) -> list[tuple]:
+    return [(name, pa.binary()) for name in names]
+
+
+_QUESTION = pa.schema([("shard", pa.int32()), ("bundle", pa.int64()), *_binary("names", "owners", "codes")])
+_REPLY = pa.schema([("bundle", pa.int64()), *_binary("names", "owners", "counts")])
+_COUNTING = pa.schema([("shard", pa.int32()), ("bundle", pa.int64()), *_binary("counts", "codes")])
+_COUNTED = pa.schema([("bundle", pa.int64()), ("shard", pa.int32()), *_binary("counts")])
 
 
-def _asks(set_id: np.ndarray, size: np.ndarray, code: np.ndarray, first: np.ndarray, shards: int):
+def _questions(bundle: int, set_id: np.ndarray, size: np.ndarray, code: np.ndarray, first: np.ndarray, shards: int):
     """Questions to the shards: which of each set's ``first`` smallest hashes occur elsewhere?
 
-    A hash that several sets here have is known to occur twice: it is counted
-    at once and sent a single time, without owner, for the sake of others.
+    The sets are answered together, by the name of their bundle.  A hash that several of them have is known
+    to occur twice: it is counted at once and sent a single time, without
+    owner, for the sake of others.
     """
     begin = np.cumsum(size) - size
     owner = np.repeat(np.arange(len(size)), first)
     code = code[np.arange(int(first.sum())) - np.repeat(np.cumsum(first) - first - begin, first)]
     order = np.argsort(code, kind="stable")
     code, owner = code[order], owner[order]
-    new = np.append(True, code[1:] != code[:-1]) if len(code) else np.zeros(0, bool)
-    single = new & np.append(new[1:], True) if len(code) else new
+    same = code[1:] == code[:-1]
+    new, single = np.append(True, ~same)[: len(code)], ~(np.append(False, same) | np.append(same, False))[: len(code)]
     known = np.bincount(owner[~single], minlength=len(size))
-    names = np.where(single, set_id[owner], 0)[new] if len(code) else np.zeros(0, np.int64)
-    code = code[new]
-    shard = (code >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    edges = np.searchsorted(shard, np.arange(shards + 1))
-    has = np.flatnonzero(known)
-    rows = [(s, pack(names[a:b]), pack(code[a:b]), None) for s, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-    if len(has):
-        home = int(np.uint64(set_id[has[0]]) % np.uint64(shards))
-        rows.append((home, pack(set_id[has]), None, pack(known[has])))
-    return pa.RecordBatch.from_pylist(
-        [dict(zip(("shard", "owners", "codes", "known"), row)) for row in rows],
-        pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("owners", "codes", "known"))]),
-    )
-
-
-def _answers(asks: pa.Table) -> pa.Table:
-    """(set_id, shared): how many hashes of each set occur in another one too."""
-    owners, codes, known, counts = [], [], [], []
-    for names, code, count in zip(*(asks.column(c).to_pylist() for c in ("owners", "codes", "known"))):
-        if code is None:
-            known.append(unpack(names, np.int64))
-            counts.append(unpack(count, np.int64))
-        else:
-            owners.append(unpack(names, np.int64))
-            codes.append(unpack(code, np.uint64))
-    if codes:
-        owner, code = np.concatenate(owners), np.concatenate(codes)
+    owner, code = np.where(single, owner, len(size))[new].astype(np.uint32), code[new]
+    rows = [(bundle % shards, bundle, pack(set_id), pack(known), None)]
+    rows += [(shard, bundle, None, pack(owner[at]), pack(code[at])) for shard, at in _by_shard(code, shards)]
+    return _records(rows, _QUESTION)
+
+
+def _replies(asked: pa.Table) -> pa.Table:
+    """How many of the hashes asked for occur in another set too, by owner, a row for each question."""
+    rows = asked.to_pylist()
+    out = [(row["bundle"], row["names"], None, row["owners"]) for row in rows if row["codes"] is None]
+    rows = [row for row in rows if row["codes"] is not None]
+    if rows:
+        codes = [unpack(row["codes"], np.uint64) for row in rows]
+        ends = np.cumsum([len(code) for code in codes])
+        code = np.concatenate(codes)
         order = np.argsort(code)
-        owner, code = owner[order], code[order]
-        same = code[1:] == code[:-1]
-        # Without an owner, a hash occurs twice where it came from.
-        shared = np.append(same, False) | np.append(False, same)
-        name, count = np.unique(owner[shared & (owner != 0)], return_counts=True)
-        known.append(name)
-        counts.append(count)
-    columns = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (known, counts)]
-    return pa.table([pa.array(x.astype(np.int64)) for x in columns], ["set_id", "shared"])
-
-
-def _shared(asks: DataFrame) -> DataFrame:
-    found = asks.groupBy("shard").applyInArrow(_answers, "set_id long, shared long")
-    return found.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+        same = code[order][1:] == code[order][:-1]
+        shared = np.zeros(len(code), bool)
+        shared[order] = np.append(same, False) | np.append(False, same)
+        for row, found in zip(rows, np.split(shared, ends[:-1])):
+            owner, times = np.unique(unpack(row["owners"], np.uint32)[found], return_counts=True)
+            out.append((row["bundle"], None, pack(owner), pack(times)))
+    return pa.Table.from_batches([_records(out, _REPLY)])
+
+
+def _added(replies: pa.Table) -> pa.Table:
+    """(set_id, shared) of the sets of one bundle."""
+    rows = replies.to_pylist()
+    names = np.concatenate([unpack(row["names"], np.int64) for row in rows if row["names"] is not None])
+    # The last place is for hashes without owner.
+    shared = np.zeros(len(names) + 1, np.int64)
+    for row in rows:
+        times = unpack(row["counts"], np.int64)
+        owner = np.arange(len(times)) if row["owners"] is None else unpack(row["owners"], np.uint32)
+        shared[owner] += times
+    return pa.table([pa.array(names), pa.array(shared[:-1])], ["set_id", "shared"])
+
+
+def _frequencies(asked: pa.Table) -> pa.Table:
+    """In how many sets each hash of a shard occurs, a row for each bundle, in the order of its hashes."""
+    codes = [unpack(x, np.uint64) for x in asked.column("codes").to_pylist()]
+    counts = np.concatenate([unpack(x, np.int64) for x in asked.column("counts").to_pylist()])
+    _, which = np.unique(np.concatenate(codes), return_inverse=True)
+    total = np.bincount(which, counts).astype(np.int64)[which]
+    parts = np.split(total, np.cumsum([len(code) for code in codes])[:-1])
+    rows = zip(asked.column("bundle").to_pylist(), asked.column("shard").to_pylist(), map(pack, parts))
+    return pa.Table.from_batches([_records(list(rows), _COUNTED)])
+
+
+def rarest_first(sets: DataFrame, shards: int, percent: int) -> DataFrame:
+    """(set_id, n, shared, common, codes) of the sets (set_id, codes) that may link with another.
+
+    codes are the hashes that occur in another set too, rarest first, and
+    shared is their number; n counts all hashes of the set.  common is their
+    average frequency on a logarithmic scale.
+    """
+    kinds = pa.schema([("bundle", pa.int64()), *_binary("names", "sizes", "codes")])
 
+    def bundle(batches):
+        for batch in batches:
+            size = np.diff(batch.column("codes").offsets.to_numpy())
+            full = np.cumsum(size) // 500_000
+            for part in np.split(np.arange(len(size)), np.flatnonzero(np.diff(full)) + 1):
+                if len(part):
+                    some = batch.slice(int(part[0]), len(part))
+                    name, code = some.column("set_id").to_numpy(), some.column("codes").flatten().to_numpy()
+                    yield _records([(int(name[0]), pack(name), pack(size[part].astype(np.int64)), pack(code))], kinds)
 
-def _shards(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def ask(batches):
+        for batch in batches:
+            for name, codes in zip(batch.column("bundle").to_pylist(), batch.column("codes").to_pylist()):
+                code, times = np.unique(unpack(codes, np.uint64), return_counts=True)
+                yield _records([(s, name, pack(times[at]), pack(code[at])) for s, at in _by_shard(code, shards)], _COUNTING)
+
+    def order(bundles: pa.Table, counted: pa.Table) -> pa.Table:
+        names, sizes = (unpack(bundles.column(c)[0].as_py(), np.int64) for c in ("names", "sizes"))
+        code = unpack(bundles.column("codes")[0].as_py(), np.uint64)
+        found = sorted(zip(counted.column("shard").to_pylist(), counted.column("counts").to_pylist()))
+        often = np.concatenate([unpack(times, np.int64) for _, times in found])[np.unique(code, return_inverse=True)[1]]
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        shared = np.bincount(owner[often > 1], minlength=len(sizes))
+        may = 100 * shared >= percent * sizes
+        kept = np.flatnonzero((often > 1) & may[owner])
+        kept = kept[np.lexsort((code[kept], often[kept], owner[kept]))]
+        offsets = pa.array(np.concatenate([[0], np.cumsum(shared[may])]), pa.int32())
+        codes = pa.ListArray.from_arrays(offsets, pa.array(code[kept].view(np.int64)))
+        common = np.bincount(owner, np.log2(often), len(sizes)) / sizes
+        columns = [*[pa.array(x[may].astype(np.int64)) for x in (names, sizes, shared)], pa.array(common[may])]
+        return pa.table([*columns, codes], ["set_id", "n", "shared", "common", "codes"])
+
+    bundles = stored(sets.mapInArrow(bundle, "bundle long, names binary, sizes binary, codes binary"), "sets")
+    asked = bundles.mapInArrow(ask, "shard int, bundle long, counts binary, codes binary")
+    counted = asked.groupBy("shard").applyInArrow(_frequencies, "bundle long, shard int, counts binary")
+    found = bundles.groupBy("bundle").cogroup(counted.groupBy("bundle"))
+    return stored(found.applyInArrow(order, "set_id long, n long, shared long, common double, codes array<long>"), "candidates")
 
 
 def candidate_sets(docs: DataFrame, facts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(set_id, n, codes, shared) of the distinct sets that may link with another.
+    """``rarest_first`` of the distinct sets of the documents.
 
     First the smallest hashes of all documents are looked up, then all hashes
-    of the sets left.  shared counts the hashes that occur in another set.
+    of the sets left.
     """
-    shards = _shards(docs)
+    shards = _shards(facts)
 
     def ask(batches):
+        # Numbers within the task: a repeated task gives its bundles the same names.
+        names = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for _, size, code in _sets(batch.column("text"), width):
                 spare = size - least_overlap(size, percent)
-                yield _asks(_set_ids(size, code), size, code, np.minimum(size, 2 * spare + 1), shards)
+                yield _questions(next(names), _set_ids(size, code), size, code, np.minimum(size, 2 * spare + 1), shards)
 
     # Similar sets share so many of those hashes, or more, by the size of the smallest possible partner.
     smaller = _least(F.col("n_shingles"), percent)
     needed = smaller - _least(smaller, percent) + 1
-    asked = _shared(docs.select("text").mapInArrow(ask, _ASK))
+    asked = docs.select("text").mapInArrow(ask, "shard int, bundle long, names binary, owners binary, codes binary")
+    replies = asked.groupBy("shard").applyInArrow(_replies, "bundle long, names binary, owners binary, counts binary")
+    asked = replies.groupBy("bundle").applyInArrow(_added, "set_id long, shared long")
+    asked = asked.groupBy("set_id").agg(F.max("shared").alias("shared"))
     distinct = facts.filter("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     left = distinct.join(asked, "set_id").filter(F.col("shared") >= needed).select("doc_id")
 
@@ -169,20 +257,8 @@ def candidate_sets(docs: DataFrame, facts: DataFrame, width: int, percent: int)
                 yield pa.RecordBatch.from_arrays([pa.array(_set_ids(size, code)), codes], ["set_id", "codes"])
 
     texts = docs.select("doc_id", "text").join(left.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(whole, "set_id long, codes array<long>").dropDuplicates(["set_id"]), "sets")
-
-    def ask_whole(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                codes = part.column("codes")
-                size = np.diff(codes.offsets.to_numpy())
-                code = codes.flatten().to_numpy().view(np.uint64)
-                yield _asks(part.column("set_id").to_numpy(), size, code, size, shards)
-
-    asked = _shared(sets.mapInArrow(ask_whole, _ASK))
-    sets = sets.withColumn("n", F.size("codes").cast("long")).join(asked, "set_id")
-    return stored(sets.filter(100 * F.col("shared") >= percent * F.col("n")), "candidates")
+    sets = texts.mapInArrow(whole, "set_id long, codes array<long>").dropDuplicates(["set_id"])
+    return rarest_first(sets, shards, percent)
 
 
 def _required(n: Column, m: Column, percent: int) -> Column:
@@ -190,11 +266,10 @@ def _required(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / F.lit(100 + percent))
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b, ...) with the sizes and the overlap of both sets."""
-    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("codes").alias(f"codes_{x}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.withColumn("overlap", F.size(F.array_intersect("codes_a", "codes_b"))).drop("codes_a", "codes_b")
+def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The pairs (a, b, ...) with the given columns of both sets."""
+    side = lambda x: sets.select(F.col("set_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
 def _similar(percent: int) -> Column:
@@ -202,75 +277,116 @@ def _similar(percent: int) -> Column:
     return 100 * F.col("overlap") >= percent * union
 
 
-def set_links(sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links that connect the same sets as all links between similar sets do."""
-    spare = F.col("n") - _least(F.col("n"), percent) + 1
-    lists = sets.select("set_id", "n", "shared", F.posexplode(F.slice("codes", F.lit(1), spare.cast("int"))).alias("at", "code"))
+def listed(sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, n, shared, common, at, code): each set under its rarest hashes.
+
+    Two similar sets have one of these hashes in common.  Hashes of a single
+    set come first in the order, and need no lists.
+    """
+    spare = F.col("shared") - _least(F.col("n"), percent) + 1
+    return sets.select("set_id", "n", "shared", "common", F.posexplode(F.slice("codes", F.lit(1), spare.cast("int"))).alias("at", "code"))
+
 
-    # The most central set of a list has the largest share of hashes in common with others.
-    central = F.struct(F.col("shared") / F.col("n"), "n", "set_id")
+def central_answers(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, n_a, n_b, overlap, ...) of each set a with the central set b that leads most of its lists.
+
+    Long lists weigh more, so that the sets of a large group ask the same one.
+    extra and missing are the hashes that only a or only b has.
+    """
+    # The most central set of a list has the most common hashes: it lacks little that the others have.
+    central = F.struct("common", "n", "set_id")
     centers = lists.groupBy("code").agg(F.max_by(F.struct("set_id", "n"), central).alias("center"), F.count("*").alias("k"))
     asked = (
         lists.join(centers.filter("k > 1"), "code")
         .filter("set_id != center.set_id")
         .filter(100 * F.least("n", "center.n") >= percent * F.greatest("n", "center.n"))
         .groupBy(F.col("set_id").alias("a"), F.col("center.set_id").alias("b"))
-        .count()
+        .agg(F.sum("k").alias("weight"))
         .groupBy("a")
-        .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        .agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
     )
-    answers = stored(_overlaps(asked, sets), "answers")
-    links = answers.filter(_similar(percent)).select("a", "b")
-    labels = components(links)
+    answers = _both(asked, sets, "n", "shared", "codes").withColumn("extra", F.array_except("codes_a", "codes_b"))
+    return answers.select(
+        "a", "b", "n_a", "n_b", "shared_b", (F.col("shared_a") - F.size("extra")).alias("overlap"),
+        "extra", F.array_except("codes_b", "codes_a").alias("missing"),
+    )
+
 
-    # Lists again, by component, in blocks of positions.
-    known = answers.select(F.col("a").alias("set_id"), F.col("b").alias("center"), F.col("n_b").alias("n_center"), "overlap")
+def beyond(answers: DataFrame, percent: int) -> DataFrame:
+    """Lists like ``listed``, of each set under the rarest hashes that its central set lacks."""
+    own = F.size("extra")
+    spare = F.least(own, F.col("overlap") + own - _least(F.col("n_a"), percent) + 1)
+    rows = answers.select("a", "b", "n_a", "overlap", own.alias("own"), F.posexplode(F.slice("extra", F.lit(1), spare.cast("int"))))
+    return rows.select(
+        F.col("a").alias("set_id"), F.col("n_a").alias("n"), F.col("pos").alias("at"), F.xxhash64("b", "col").alias("code"),
+        (F.col("own") - F.col("pos")).alias("rest"), F.col("overlap").alias("inside"),
+    )
+
+
+def open_pairs(lists: DataFrame, answers: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """(a, b, same): pairs from different components that may be similar; same tells if they share a central set.
+
+    Two sets share no more of their common central set than either does.  If
+    that isn't enough, they must meet in a hash that the central set lacks.
+    """
+    known = answers.select(F.col("a").alias("set_id"), F.col("b").alias("center"), "overlap")
+    lists = lists.select("set_id", "n", "at", "code", (F.col("shared") - F.col("at")).alias("rest"), F.lit(0).cast("long").alias("inside"))
     rows = (
-        lists.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+        lists.union(beyond(answers, percent))
+        .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(known, "set_id", "left")
         .withColumn("label", F.coalesce("label", "set_id"))
         .withColumn("block", F.floor(F.log2(F.col("n") + 1) * 4) * 64 + F.floor(F.log2(F.col("at") + 1) * 2))
     )
     several = rows.groupBy("code").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     rows = stored(rows.join(several.select("code"), "code"), "lists")
+    # What two sets can share: with their central set, before their common place in the list, and from there on.
+    reach = sum(F.least(f"x.{part}", f"y.{part}") for part in ("inside", "at", "rest"))
     blocks = rows.groupBy("code", "block").agg(
-        F.min("n").alias("least"),
-        F.max("n").alias("most"),
-        F.max("at").alias("before"),
-        F.max(F.col("n") - F.col("at")).alias("after"),
-        F.max("shared").alias("shared"),
-        F.min("label").alias("low"),
-        F.max("label").alias("high"),
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("label").alias("low"), F.max("label").alias("high"),
+        *[F.max(part).alias(part) for part in ("inside", "at", "rest")],
     )
     x, y = F.col("x.least"), F.col("y.least")
-    reach = F.least("x.before", "y.before") + F.least("x.after", "y.after")
     meet = (
         blocks.alias("x")
         .join(blocks.alias("y"), F.expr("x.code = y.code and x.block <= y.block"))
         .filter((100 * F.col("x.most") >= percent * y) & (100 * F.col("y.most") >= percent * x))
-        .filter(F.least(reach, "x.shared", "y.shared") >= _required(x, y, percent))
+        .filter(reach >= _required(x, y, percent))
         .filter("x.low != y.high or x.high != y.low")
         .select(F.col("x.code").alias("list"), F.col("x.block").alias("one"), F.col("y.block").alias("other"))
     )
     need = _required(F.col("x.n"), F.col("y.n"), percent)
-    reach = F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    # With the overlaps with a common center: what both share there, and what both have besides.
-    same = F.col("x.center") == F.col("y.center")
-    beside = F.least(F.col("x.shared") - F.col("x.overlap"), F.col("y.shared") - F.col("y.overlap"))
-    most = F.when(same, F.least("x.overlap", "y.overlap") + beside)
-    least = F.when(same, F.col("x.overlap") + F.col("y.overlap") - F.col("x.n_center"))
-    pairs = (
+    same = F.coalesce(F.col("x.center") == F.col("y.center"), F.lit(False))
+    return (
         rows.alias("x")
         .join(meet, F.expr("x.code = list and x.block = one"))
         .join(rows.alias("y"), F.expr("list = y.code and other = y.block"))
         .filter("x.label != y.label and (one != other or x.set_id < y.set_id)")
-        .filter(F.least(reach, "x.shared", "y.shared", F.coalesce(most, need)) >= need)
+        # The central sets have answered for themselves.
+        .filter("not (x.center <=> y.set_id or y.center <=> x.set_id)")
+        .filter((reach >= need) & (~same | (F.col("x.inside") > 0) | (F.least("x.overlap", "y.overlap") >= need)))
         .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-        .agg(F.max(F.coalesce(least >= need, F.lit(False))).alias("certain"))
+        .agg(F.max(same).alias("same"))
     )
-    pairs = stored(pairs, "pairs")
-    late = _overlaps(pairs.filter("not certain").select("a", "b"), sets).filter(_similar(percent))
-    return links.union(pairs.filter("certain").select("a", "b")).union(late.select("a", "b"))
+
+
+def derived(pairs: DataFrame, answers: DataFrame) -> DataFrame:
+    """The pairs (a, b) with sizes and overlap, from what the central set of both has answered."""
+    facts = answers.drop("b", "n_b").withColumnsRenamed({"a": "set_id", "n_a": "n", "shared_b": "center"})
+    both = _both(pairs, facts, "n", "center", "extra", "missing")
+    lacking = F.size("missing_a") + F.size("missing_b") - F.size(F.array_intersect("missing_a", "missing_b"))
+    return both.withColumn("overlap", F.col("center_a") - lacking + F.size(F.array_intersect("extra_a", "extra_b")))
+
+
+def set_links(sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that connect the same sets as all links between similar sets do."""
+    lists = listed(sets, percent)
+    answers = stored(central_answers(lists, sets, percent), "answers")
+    links = answers.filter(_similar(percent)).select("a", "b")
+    pairs = stored(open_pairs(lists, answers, components(links), percent), "pairs")
+    near = derived(pairs.filter("same"), answers)
+    far = _both(pairs.filter("not same"), sets, "n", "codes").withColumn("overlap", F.size(F.array_intersect("codes_a", "codes_b")))
+    return links.union(near.filter(_similar(percent)).select("a", "b")).union(far.filter(_similar(percent)).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import corpus_pipeline
 from pricetrail.llm import jaccard, perplexity, rules
+from pricetrail.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -105,5 +106,27 @@ def test_groups_equal_those_of_all_pairs(spark, odd_docs):
     assert found == plain_groups([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_a_large_group_of_near_copies_forms_few_pairs(spark):
+    """Made-up copies around the threshold, and other texts that share a passage with them."""
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    base, passage = [word() for _ in range(150)], [word() for _ in range(40)]
+    rows = []
+    for i in range(600):
+        words = list(base) if i % 3 else [word() for _ in range(rng.randrange(5, 100))]
+        for _ in range(rng.randrange(7) if i % 3 else 0):
+            words[rng.randrange(150)] = rng.choice(["the", "of", word()])
+        rows.append((i, " ".join(words + passage)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.similar_documents(docs).collect()}
+    assert found == plain_groups(rows)
+
+    sets = jaccard.candidate_sets(docs, jaccard.shingle_sets(docs), jaccard.WIDTH, jaccard.PERCENT)
+    lists = jaccard.listed(sets, jaccard.PERCENT)
+    answers = jaccard.central_answers(lists, sets, jaccard.PERCENT)
+    labels = components(answers.filter("100 * overlap >= 85 * (n_a + n_b - overlap)").select("a", "b"))
+    assert jaccard.open_pairs(lists, answers, labels, jaccard.PERCENT).count() < 2 * len(rows)
+
+
 def test_no_documents_make_no_groups(no_docs):
     assert jaccard.similar_documents(no_docs).count() == 0
