@@ -11,7 +11,9 @@ A notice may be wrapped, so a paragraph is any run of neighbouring lines that
 a notice could span.  Of overlapping ones, the closest to a notice is found.
 
 Scoring is a join of the paragraphs' words and pairs with the feature table.
-Nulls: a null text has no paragraphs.  Repeated rows are found once each.
+Nulls: a null text has no paragraphs, and an empty table gives no rows.
+Repeated rows are found once.  In long texts, runs of lines are built only
+around words without which no notice is recognised.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Wording of the usual notices of each licence family.
@@ -135,7 +137,7 @@ def train(ordinary: list[str], variations: int = 40, seed: int = 1) -> Model:
     """
     rng = random.Random(seed)
     known = [set(words_in(notice)) for notices in NOTICES.values() for notice in notices]
-    others = [words_in(text)[:400] for text in ordinary]
+    others = [words_in(text) for text in ordinary]
     others = [w for w in others if w and not any(len(k & set(w)) >= 0.6 * len(k) for k in known)]
     filler = [w for words in others for w in words[:20]] or ["text"]
     examples: list[tuple[str, list[str]]] = [("", w) for w in others]
@@ -186,17 +188,34 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _BREAKS), lambda w: w != "")
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
+def _any_of(words: set[str]) -> str:
+    """A pattern that finds any of some whole words in lower-case text."""
+    return "(?<![\\p{L}\\p{N}])(?:" + "|".join(map(re.escape, sorted(words))) + ")(?![\\p{L}\\p{N}])"
+
+
+def paragraphs(docs: DataFrame, telling: set[str] | None = None) -> DataFrame:
     """(doc_id, source, paragraph, n_lines, text): the runs of lines that a notice could span.
 
     paragraph is the number of the first line, from 0, and source a hash of
     the whole text.  No line of a run is without words, and those between its
-    first and last have at most REACH words.
+    first and last have at most REACH words.  First and last line have a word
+    of some notice: without them, a run would agree as well and be shorter.
+    If ``telling`` is given, only runs with one of these words are built.
     """
-    lines = F.transform(F.split("text", "\n"), lambda t: F.struct(t.alias("text"), F.size(_words(t)).alias("n")))
+    known = {w for notices in NOTICES.values() for notice in notices for w in words_in(notice)}
+    tells = (lambda t: F.lower(t).rlike(_any_of(telling))) if telling else (lambda t: F.lit(True))
+    lines = F.transform(
+        F.split("text", "\n"),
+        lambda t: F.struct(
+            t.alias("text"), F.size(_words(t)).alias("n"), F.lower(t).rlike(_any_of(known)).alias("known"), tells(t).alias("tells")
+        ),
+    )
     found = docs.select("doc_id", F.xxhash64("text").alias("source"), lines.alias("lines"))
-    near = F.transform("lines", lambda _, i: F.slice("lines", i + 1, REACH + 2))
-    found = found.select("doc_id", "source", F.posexplode(near).alias("paragraph", "near"))
+    # Line numbers first: only lines that can begin a notice get their neighbours.
+    begins = lambda i: F.get("lines", i)["known"] & F.exists(F.slice("lines", i + 1, REACH + 2), lambda t: t["tells"])
+    first = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), begins)
+    near = F.transform(first, lambda i: F.struct(i.alias("paragraph"), F.slice("lines", i + 1, REACH + 2).alias("near")))
+    found = found.select("doc_id", "source", F.explode(near).alias("x")).select("doc_id", "source", "x.*")
 
     def longer(run: Column, line: Column) -> Column:
         fits = run["open"] & (line["n"] > 0) & (run["between"] <= REACH)
@@ -208,16 +227,32 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("between"), F.lit(True).alias("open"))
     found = found.withColumn("longest", F.aggregate("near", start, longer, lambda run: run["n"])).filter("longest > 0")
-    found = found.withColumn("n_lines", F.explode(F.sequence(F.lit(1), "longest")))
+    ends = lambda n: F.get("near", n - 1)["known"] & F.exists(F.slice("near", 1, n), lambda t: t["tells"])
+    found = found.withColumn("n_lines", F.explode(F.filter(F.sequence(F.lit(1), "longest"), ends)))
     text = F.array_join(F.slice(F.col("near.text"), 1, F.col("n_lines")), "\n")
     return found.select("doc_id", "source", "paragraph", "n_lines", text.alias("text"))
 
 
 def _apart(found: DataFrame) -> DataFrame:
-    """Of paragraphs that share lines, the one that agrees best; among equals the shortest, then the first."""
+    """Of paragraphs that share lines, the one that agrees best; among equals the shortest, then the first.
+
+    A paragraph that holds a shorter one agreeing as well can't be chosen, and
+    goes first.  The others only meet those that they overlap, directly or
+    through a chain.
+    """
+    text = ["doc_id", "source"]
+    found = found.withColumn("_end", F.col("paragraph") + F.col("n_lines"))
+    for edge in ("paragraph", "_end"):
+        within = Window.partitionBy(*text, edge).orderBy("n_lines").rowsBetween(Window.unboundedPreceding, -1)
+        found = found.withColumn("_inner", F.max("agreement").over(within)).filter("_inner is null or agreement > _inner")
+    before = Window.partitionBy(*text).orderBy("paragraph", "n_lines").rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.max("_end").over(before) <= F.col("paragraph"), F.lit(True)).cast("int")
+    chains = found.withColumn("_begins", begins).withColumn(
+        "_chain", F.sum("_begins").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
     order = [(-F.col("agreement")).alias("_disagreement"), F.length("text").alias("_length")]
-    rest = [c for c in found.columns if c not in ("doc_id", "source", "paragraph")]
-    each = found.groupBy("doc_id", "source").agg(F.array_sort(F.collect_list(F.struct(*order, "paragraph", *rest))).alias("all"))
+    rest = [c for c in found.columns if c not in (*text, "paragraph", "_end", "_inner")]
+    each = chains.groupBy(*text, "_chain").agg(F.array_sort(F.collect_list(F.struct(*order, "paragraph", *rest))).alias("all"))
 
     def add(taken: Column, x: Column) -> Column:
         shares = lambda t: (t["paragraph"] < x["paragraph"] + x["n_lines"]) & (x["paragraph"] < t["paragraph"] + t["n_lines"])
@@ -227,10 +262,16 @@ def _apart(found: DataFrame) -> DataFrame:
     return each.select("doc_id", F.explode(taken).alias("x")).select("doc_id", "x.*")
 
 
-def ordinary_paragraphs(docs: DataFrame, limit: int = 2000) -> list[str]:
-    """A bounded sample of paragraphs: the first of the documents with the smallest hashed ids."""
+def ordinary_paragraphs(docs: DataFrame, limit: int = 2000, length: int = 600) -> list[str]:
+    """A bounded sample of ordinary text: ``length`` characters from anywhere in each of ``limit`` documents.
+
+    The documents are those with the smallest hashed ids.  The model is fitted
+    on this sample; it then scores all paragraphs.
+    """
+    last = F.greatest(F.length("text") - length, F.lit(0)) + 1
     sample = docs.filter(F.col("text").isNotNull()).select(
-        F.xxhash64("doc_id").alias("h"), F.left(F.split_part("text", F.lit("\n"), F.lit(1)), F.lit(4000)).alias("p")
+        F.xxhash64("doc_id").alias("h"),
+        F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit("place")), last).cast("int") + 1, F.lit(length)).alias("p"),
     )
     return [row["p"] for row in sample.orderBy("h", "p").limit(limit).collect()]
 
@@ -261,12 +302,9 @@ def license_notices(docs: DataFrame, model: Model, agreement: float = 0.7) -> Da
     table = spark.createDataFrame(rows, "feature string, family string, weight double")
     bias = F.create_map(*[F.lit(x) for item in model.bias.items() for x in item])
     needed = needed_words(model)
-    if needed is None:
-        found = paragraphs(docs)
-    else:
-        pattern = "(?<![\\p{L}\\p{N}])(?:" + "|".join(map(re.escape, sorted(needed))) + ")(?![\\p{L}\\p{N}])"
-        telling = F.lower("text").rlike(pattern)
-        found = paragraphs(docs.filter(telling)).filter(telling)
+    if needed is not None:
+        docs = docs.filter(F.lower("text").rlike(_any_of(needed)))
+    found = paragraphs(docs, needed)
     found = found.withColumn("words", _words(F.col("text")))
     pairs = F.transform("words", lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))
     features = F.array_distinct(F.concat("words", pairs))

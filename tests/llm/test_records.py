@@ -53,6 +53,29 @@ def test_related_licences_are_told_apart(spark):
     assert found == {name: name.split(" ")[0] for name, _ in rows}
 
 
+def test_notices_in_very_long_texts_are_found(spark):
+    """Made-up texts: short lines without end, and a notice on every line."""
+    model = licenses.train([f"An ordinary paragraph about the weather in place {i} and what people say of it" for i in range(300)])
+    short = ["word", "of", "the", "", "software"] * 20_000
+    short[50_000:50_002] = ["Released under the", "MIT License."]
+    rows = [(1, "\n".join(short)), (2, "\n".join(["Released under the MIT License."] * 2000)), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licenses.license_notices(docs, model).filter("confirmed").select("doc_id", "paragraph", "family").collect()
+    assert sorted(map(tuple, found)) == [(1, 50_000, "mit"), *((2, i, "mit") for i in range(2000))]
+
+
+def test_no_documents_have_no_notices(no_docs):
+    assert licenses.ordinary_paragraphs(no_docs) == []
+    assert licenses.license_notices(no_docs, licenses.train([])).count() == 0
+
+
+def test_ordinary_text_comes_from_anywhere(spark):
+    docs = spark.createDataFrame([(i, "a" * 5000 + "b" * 5000) for i in range(50)] + [(99, "short")], "doc_id long, text string")
+    sample = licenses.ordinary_paragraphs(docs, length=100)
+    assert sorted(map(len, sample)) == [5] + [100] * 50
+    assert {p[0] for p in sample} == {"a", "b", "s"}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://www.A.example/x", "2024-01-01 10:00:00", 200, {"ETag": "a", "Content-Type": "t"}),
