@@ -265,14 +265,18 @@ def _apart(found: DataFrame) -> DataFrame:
 def ordinary_paragraphs(docs: DataFrame, limit: int = 2000, length: int = 600) -> list[str]:
     """A bounded sample of ordinary text: ``length`` characters from anywhere in each of ``limit`` documents.
 
-    The documents are those with the smallest hashed ids.  The model is fitted
-    on this sample; it then scores all paragraphs.
+    The documents are those with the smallest hashed ids.  A bound on the hash
+    leaves about twice as many as needed, so that the tasks don't each send
+    ``limit`` texts.  The model is fitted on this sample; it then scores all
+    paragraphs.
     """
+    share = min(1.0, 2 * limit / max(1, docs.count()))
     last = F.greatest(F.length("text") - length, F.lit(0)) + 1
     sample = docs.filter(F.col("text").isNotNull()).select(
         F.xxhash64("doc_id").alias("h"),
         F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit("place")), last).cast("int") + 1, F.lit(length)).alias("p"),
     )
+    sample = sample.filter(F.col("h") <= int((2 * share - 1) * (2**63 - 1024)))
     return [row["p"] for row in sample.orderBy("h", "p").limit(limit).collect()]
 
 
