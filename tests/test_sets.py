@@ -82,3 +82,16 @@ def test_union_of_wide_tables_fills_missing_columns(spark):
     b = spark.createDataFrame([(2, 3.0)], "k int, basket_1 double")
     rows = sorted(union_snapshots([a, b]).collect())
     assert [tuple(r) for r in rows] == [(1, 2.0, None), (2, None, 3.0)]
+
+
+def test_sets_with_the_same_baskets_share_a_wide_table(spark):
+    ddl = "snapshot_id string, set_url string, name string, brand string, category string, part_id string, basket_name string, price decimal(12,2)"
+    lists = [("a", "b"), ("a", "b"), ("b",), ("c",)]
+    rows = [("r", f"set {i}", "n", None, "k", "1", b, i) for i in range(40) for b in lists[i % 4]]
+    comparison = spark.createDataFrame([(*r[:-1], Decimal(r[-1])) for r in rows], ddl)
+    expected = sorted((f"set {i}", *(i if b in lists[i % 4] else -1 for b in "abc")) for i in range(40))
+    for most, n_tables in ((16, 3), (2, 2), (1, 1)):
+        tables = per_set_wide_tables(comparison, most)
+        assert len(tables) == n_tables
+        stacked = union_snapshots(tables).fillna(-1)
+        assert sorted((r.set_url, r.a, r.b, r.c) for r in stacked.collect()) == expected
