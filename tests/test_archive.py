@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pricetrail.plans.archive import compact_pages, snapshot_backfill, snapshot_write
+from pricetrail.plans.archive import compact_pages, run_batches, snapshot_backfill, snapshot_write
 from pricetrail.plans.baskets import build_basket_snapshot
 from pricetrail.plans.health import fetch_health, page_kinds
 from pricetrail.plans.reports import number_in_order, sort_by_price
@@ -151,3 +151,11 @@ def test_current_price_upsert_merges_runs_in_order_and_is_idempotent(spark, data
     one_pass = sorted(current_prices_batch(usable_product_rows(pages)).collect())
     assert [tuple(r) for r in merged] == [tuple(r) for r in one_pass]
     assert len({r.part_id for r in merged}) == len(merged)
+
+
+def test_many_runs_make_few_batches():
+    for n, sizes in ((0, []), (64, [64]), (65, [64, 1]), (744, [372, 372]), (9999, [5000, 4999])):
+        batches = run_batches([f"{i:05}" for i in range(n)])
+        assert [len(b) for b in batches] == sizes
+        assert [r for b in batches for r in b] == [f"{i:05}" for i in range(n)]
+    assert run_batches(["a", "b", "c"], 2) == [["a", "b"], ["c"]]
