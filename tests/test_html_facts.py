@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
+import pyarrow as pa
+
 from pricetrail.functions import html_facts as hf
 from pricetrail.profile import DEFAULT_PROFILE
 
@@ -114,3 +116,11 @@ def test_copies_of_a_page_are_parsed_once_per_task():
     assert [r["page_id"] for r in out] == [1, 2]
     assert [o["shop_name"] for o in out[0]["offers"]] == ["a.example"]
     assert out[1]["offers"] == []
+
+
+def test_facts_leave_in_small_batches():
+    n = 3 * hf.PORTION + 1
+    pages = pa.RecordBatch.from_pydict({"page_id": [*range(n), 0], "html": ["<title>x</title>"] * n + [None]})
+    found = list(hf.parse_batches([pages], ["title"], PROF))
+    assert [b.num_rows for b in found] == [hf.PORTION] * 3 + [1]
+    assert [i for b in found for i in b.column("page_id").to_pylist()] == list(range(n))
