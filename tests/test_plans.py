@@ -1,4 +1,4 @@
-"""Page bodies are parsed where the scan reads them, at every size of the tables."""
+"""Page bodies are moved once, to deal them out to the tasks that parse them, at every size of the tables."""
 
 from __future__ import annotations
 
@@ -32,10 +32,13 @@ def test_no_exchange_carries_bodies(spark, data_dir, requests, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = capsys.readouterr().out
-    inputs = re.findall(r"^\(\d+\) (\w+).*\nInput \[\d+\]: (.*)", plan, re.M)
-    assert any(node == "MapInArrow" and "html#" in columns for node, columns in inputs)
-    moved = [columns for node, columns in inputs if node in ("Exchange", "BroadcastExchange", "Sort")]
-    assert moved and not any("html#" in columns for columns in moved)
+    inputs = re.findall(r"^\(\d+\) (\w+).*\nInput \[\d+\]: (.*)\nArguments: (.*)", plan, re.M)
+    parsed = [columns for node, columns, _ in inputs if node == "MapInArrow" and "html#" in columns]
+    moved = [row for row in inputs if row[0] in ("Exchange", "BroadcastExchange", "Sort")]
+    dealt = [how for _, columns, how in moved if "html#" in columns]
+    # No exchange carries bodies but the one before each parse, which makes partitions of even size.
+    assert parsed and len(dealt) == len(parsed) < len(moved)
+    assert all(re.match(r"hashpartitioning\(page_id#\d+L, \d+\), REBALANCE_PARTITIONS_BY_COL", how) for how in dealt)
 
 
 def test_only_wanted_bodies_reach_the_parser(spark):
