@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache, partial
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -33,9 +34,48 @@ SEQUENCE = 2048
 GRAIN = 16
 END_ID = 1
 
+#: A control character that no ordinary text holds, and how many strings it joins.
+MARK = "\x01"
+TOGETHER = 256
+
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def encode_all(tokenizer, strings: list[str]) -> list[list[int]]:
+    """The ids of each string, without special tokens.
+
+    Short strings cost more as calls than as text.  So if white space gives the
+    tokenizer no ids, many strings go through it as one text, with a mark
+    between them at which the ids are cut again.
+    """
+    plain = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    mark, other = plain([f" {MARK} ", "\x02"])
+    if len(mark) != 1 or mark == other:
+        return plain(strings)
+    marked = [i for i, text in enumerate(strings) if MARK in text]
+    clean = [text for text in strings if MARK not in text] if marked else strings
+    found = []
+    for ids in plain([f" {MARK} ".join([*clean[i : i + TOGETHER], ""]) for i in range(0, len(clean), TOGETHER)]):
+        at = 0
+        for end in np.flatnonzero(np.array(ids, np.uint32) == mark[0]).tolist():
+            found.append(ids[at:end])
+            at = end + 1
+    for i, ids in zip(marked, plain([strings[i] for i in marked])):
+        found.insert(i, ids)
+    return found
+
+
+@lru_cache(maxsize=1)
+def encodings(tokenizer_json: str) -> Remembered:
+    """What this process knows of the tokenizer's encodings; later tasks in the same worker go on with it."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return Remembered(partial(encode_all, tokenizer), np.uint32, limit=1_500_000)
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts, add the end token and cut at every ``size`` tokens.
 
@@ -47,16 +87,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, end_i
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        tokenizer.encode_special_tokens = True
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-
-        def encode(strings):
-            return [x.ids for x in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-        known = Remembered(encode, np.uint32)
+        known = encodings(tokenizer_json.value)
         end = np.array([end_id], "<u4")
         for batch in batches:
             for texts in text_slices(batch.column("text")):

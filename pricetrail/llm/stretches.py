@@ -64,7 +64,9 @@ class Remembered:
         distinct, first, which = np.unique(span_hashes(texts.data, start, end), return_index=True, return_inverse=True)
         if len(self._hash) > self._limit:
             self._reset()
-        new = np.flatnonzero(~np.isin(distinct, self._hash, assume_unique=True))
+        place = np.searchsorted(self._hash, distinct)
+        place[place == len(self._hash)] = 0
+        new = np.flatnonzero(self._hash[place] != distinct) if len(self._hash) else np.arange(len(distinct))
         if len(new):
             raw = texts.data.tobytes()
             found = self._encode([raw[start[i] : end[i]].decode() for i in first[new]])

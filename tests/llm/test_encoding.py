@@ -35,6 +35,30 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(odd_docs):
     assert digests == [(d, len(i), sha(" ".join(map(str, i))), sha(t)) for d, t, i in ids]
 
 
+def test_many_short_strings_are_encoded_in_few_calls():
+    # Made up for the test: letters, marks and white space of all kinds, and the control characters themselves.
+    rnd = np.random.default_rng(5)
+    letters = list("abΣς'sİ1_.é\u0301\u0308\u3000\u0085\n \x01\x02ﬁ日😀<|>")
+    strings = ["".join(rnd.choice(letters, rnd.integers(0, 9))) for _ in range(3000)] + ["<|endoftext|>", "\u0301a", "a\x01", ""]
+    plain = Tokenizer.from_file(WORDS)
+    plain.encode_special_tokens = True
+    calls = []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **how):
+            calls.append(len(texts))
+            return plain.encode_batch_fast(texts, **how)
+
+    assert packing.encode_all(Counted(), strings) == [x.ids for x in plain.encode_batch(strings, add_special_tokens=False)]
+    clean = [x for x in strings if packing.MARK not in x]
+    calls.clear()
+    packing.encode_all(Counted(), clean)
+    assert sum(calls) <= 3 + len(clean) // packing.TOGETHER
+    # White space matters to this vocabulary, so strings stay apart.
+    spaced = Tokenizer.from_file(VOCABULARY)
+    assert packing.encode_all(spaced, clean) == [x.ids for x in spaced.encode_batch(clean, add_special_tokens=False)]
+
+
 def test_rank_arrays_equal_the_tokenizers_library(odd_docs, no_docs):
     plain = Tokenizer.from_file(VOCABULARY)
     texts = sorted((r.doc_id, r.text or "") for r in odd_docs.collect())
