@@ -97,6 +97,35 @@ def test_cell_without_class():
     assert facts(body)["tds"][1]["basket"] is None
 
 
+def outline(el):
+    return el.tag, el.attrs, [c if isinstance(c, str) else outline(c) for c in el.children]
+
+
+def parser_outline(body):
+    builder = hf._TreeBuilder()
+    builder.feed(body)
+    builder.close()
+    return outline(builder.root)
+
+
+def test_ordinary_pages_need_no_general_parser(monkeypatch):
+    page = '<!DOCTYPE html><!-- a - b --><P Class="x &lt;" hidden>1 &lt; 2<br/>x</i></P><script>{"a":"&amp;"}</script>'
+    page += product_page(offer_div("7", "a &amp; b", "10", "a.example"))
+    expected = parser_outline(page)
+    monkeypatch.setattr(hf, "_TreeBuilder", None)
+    assert outline(hf.build_tree(page)) == expected
+
+
+def test_markup_of_any_kind_gives_the_general_parsers_tree():
+    # Made up for the test: a page with pieces of markup, whole and broken, at many places.
+    page = '<div class="a"><p>x &amp; y<br><span title="q">z</span></p></div>'
+    pieces = ["<", ">", '"', "&", "/", "<!--", "-->", "<!-->", "<b", "<b/ >", "</ b>", "</p x>", "<script>", "</script>", "<title>", " a=b", "='c'", "<?x", "\xa0"]
+    for piece in pieces:
+        for at in range(len(page) + 1):
+            body = page[:at] + piece + page[at:]
+            assert outline(hf.build_tree(body)) == parser_outline(body), body
+
+
 def test_only_requested_kinds_are_emitted():
     f = facts(product_page(offer_div("1", "x", "1", "a")), kinds=("offers",))
     assert set(f) == {"page_id", "parse_error", "offers"}
