@@ -36,6 +36,15 @@ def test_a_commit_replaces_its_runs_and_no_others(spark, scratch_dir):
     assert store.runs().count() == 2
 
 
+def test_a_run_is_not_spread_over_a_file_for_every_task(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 8).selectExpr(f"if(id % 2 = 0, '{S1}', '{S2}') as snapshot_id", "int(id) as n")
+    store = RunStore(spark, scratch_dir)
+    store.commit(rows, {"t": rows})
+    files = [f for _, _, names in os.walk(f"{scratch_dir}/t") for f in names if f.endswith(".parquet")]
+    assert len(files) == 2
+    assert store.read("t").count() == 4000
+
+
 def test_rows_without_a_log_entry_stay_invisible(spark, scratch_dir):
     store = RunStore(spark, scratch_dir)
     runs = spark.createDataFrame([(S1, 1)], ROWS)
