@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.tables import stored
-from pricetrail.llm.words import mix, pack, text_slices, unpack, words_of
+from pricetrail.llm.words import mix, pack, pack_small, text_slices, unpack, unpack_small, words_of
 
 CLASSES = 1 << 16
 #: Words of average text that every document is taken to have besides its own.
@@ -51,9 +51,10 @@ def _shards(df: DataFrame) -> int:
 
 
 def pair_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(shard, pair, n): how often each word pair occurs in the documents whose doc_id is in ``trusted``.
+    """(shard, gaps, counts): how often each word pair occurs in the documents whose doc_id is in ``trusted``.
 
-    Texts are reduced to their pairs before they move, and counted in each
+    A shard is one row.  Its pairs ascend and are kept as the gaps between
+    them, which takes a third of the space; ``_known`` reads them.  Texts are reduced to their pairs before they move, and counted in each
     task before the counts move.
     """
     shards = _shards(docs)
@@ -89,13 +90,20 @@ def pair_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         n = np.concatenate([unpack(x, np.int64) for x in table.column("counts").to_pylist()])
         pair, which = np.unique(pair, return_inverse=True)
         total = np.bincount(which, n, len(pair)).astype(np.int64)
-        shard = np.full(len(pair), table.column("shard")[0].as_py(), np.int32)
-        return pa.table([pa.array(shard), pa.array(pair.astype(np.int64)), pa.array(total)], ["shard", "pair", "n"])
+        gaps = np.diff(pair, prepend=np.uint32(0))
+        kinds = [pa.int32(), pa.binary(), pa.binary()]
+        row = [table.column("shard")[0].as_py(), pack_small(gaps), pack_small(total)]
+        return pa.table([pa.array([x], kind) for x, kind in zip(row, kinds)], ["shard", "gaps", "counts"])
 
     codes = docs.select("doc_id", "text").mapInArrow(reduce_texts, "doc_id long, codes binary")
     codes = codes.join(trusted.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
     partial = codes.mapInArrow(count, "shard int, pairs binary, counts binary")
-    return partial.groupBy("shard").applyInArrow(add, "shard int, pair long, n long")
+    return partial.groupBy("shard").applyInArrow(add, "shard int, gaps binary, counts binary")
+
+
+def _known(gaps: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a shard, ascending, and how often each occurs."""
+    return np.cumsum(unpack_small(gaps, np.uint32), dtype=np.uint32), unpack_small(counts, np.int64)
 
 
 class Smoothing(NamedTuple):
@@ -117,19 +125,28 @@ def _discounts(seen: list[float]) -> np.ndarray:
 
 def smoothing(counts: DataFrame) -> Smoothing:
     """Sum up the pair counts: at most a row for each class comes back."""
-    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    first = counts.groupBy(F.shiftright("pair", 16).alias("w")).agg(
-        F.sum("n").alias("total"), once.alias("n1"), twice.alias("n2"),
-        F.count_if(F.col("n") > 2).alias("more"), F.count_if(F.col("n") == 3).alias("n3"), F.count_if(F.col("n") == 4).alias("n4"),
-    ).toPandas()
-    last = counts.groupBy(F.col("pair").bitwiseAND(CLASSES - 1).alias("w")).agg(F.count("*").alias("follows")).toPandas()
-
-    discount = _discounts([first[c].sum() for c in ("n1", "n2", "n3", "n4")])
+    sums = ["total", "n1", "n2", "n3", "n4", "more", "follows"]
+
+    def by_class(batches):
+        for batch in batches:
+            for gaps, times in zip(batch.column("gaps"), batch.column("counts")):
+                pair, n = _known(gaps.as_py(), times.as_py())
+                first, last = pair >> np.uint32(16), pair & np.uint32(CLASSES - 1)
+                seen = [np.bincount(first[which], minlength=CLASSES) for which in (n == 1, n == 2, n == 3, n == 4, n > 2)]
+                table = np.stack([np.bincount(first, n, CLASSES), *seen, np.bincount(last, minlength=CLASSES)]).astype(np.int64)
+                w = np.flatnonzero(table.any(axis=0))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (w, *table[:, w])], ["w", *sums])
+
+    classes = counts.mapInArrow(by_class, ", ".join(f"{c} long" for c in ("w", *sums)))
+    classes = classes.groupBy("w").agg(*[F.sum(c).alias(c) for c in sums]).toPandas()
+
+    discount = _discounts([classes[c].sum() for c in ("n1", "n2", "n3", "n4")])
     total, backoff, follows = np.zeros(CLASSES), np.ones(CLASSES), np.zeros(CLASSES)
-    total[first["w"]] = first["total"]
+    total[classes["w"]] = classes["total"]
+    follows[classes["w"]] = classes["follows"]
+    first = classes[classes["total"] > 0]
     free = first[["n1", "n2", "more"]].to_numpy(float) @ discount
-    backoff[first["w"]] = free / np.maximum(first["total"].to_numpy(float), 1)
-    follows[last["w"]] = last["follows"]
+    backoff[first["w"]] = free / first["total"].to_numpy(float)
     d = np.append(0.0, _discounts([(follows == k).sum() for k in (1, 2, 3, 4)]))[np.minimum(follows, 3).astype(int)]
     everything = max(follows.sum(), 1.0)
     lower = (follows - d) / everything + (d.sum() / everything if follows.any() else 1.0) / CLASSES
@@ -187,9 +204,10 @@ def surprise(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(asked: pa.Table, known: pa.Table) -> pa.Table:
         model = Smoothing(*s.value)
-        have = known.column("pair").to_numpy().astype(np.uint32)
-        order = np.argsort(have)
-        have, count = np.append(have[order], np.uint32(0)), np.append(known.column("n").to_numpy()[order], 0)
+        have, count = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        for row in known.to_pylist():  # one, or none if the shard has no trusted pair
+            have, count = _known(row["gaps"], row["counts"])
+        have, count = np.append(have, np.uint32(0)), np.append(count, 0)
         out = []
         for row in asked.to_pylist():
             if row["pairs"] is None:

@@ -154,3 +154,14 @@ def unpack(packed: bytes, dtype) -> np.ndarray:
     """The array that ``pack`` took."""
     raw = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd")
     return np.frombuffer(raw, dtype)
+
+
+def pack_small(values: np.ndarray) -> bytes:
+    """``pack`` for numbers far smaller than their type allows: bytes of equal weight stand together."""
+    return pack(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T)
+
+
+def unpack_small(packed: bytes, dtype) -> np.ndarray:
+    """The array that ``pack_small`` took."""
+    planes = unpack(packed, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()

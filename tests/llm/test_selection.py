@@ -74,6 +74,21 @@ def test_strange_words_are_out_of_the_ordinary(spark, odd_docs):
     assert all(kept[i] for i in (1, 2, 3))
 
 
+def test_pair_counts_are_exact_and_small(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 10**6}" for _ in range(300)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "a b"), (400, None)], "doc_id long, text string")
+    rows = perplexity.pair_counts(docs, docs.filter("doc_id % 2 = 0")).collect()
+    assert len(rows) == len({r.shard for r in rows})
+    known = [perplexity._known(r.gaps, r.counts) for r in rows]
+    plain = Counter(pair for t in texts[::2] for pair in zip(["", *t.split()], t.split()))
+    # Words share classes, so a few pairs may coincide.
+    assert sum(int(n.sum()) for _, n in known) == 200 * 300
+    assert 0.99 * len(plain) <= sum(len(pair) for pair, _ in known) <= len(plain)
+    assert max(int(n.max()) for _, n in known) == max(plain.values())
+    assert sum(len(r.gaps) + len(r.counts) for r in rows) < 4 * len(plain)
+
+
 def plain_groups(docs: list[tuple[int, str | None]]) -> dict[int, int]:
     sets = {}
     for doc_id, text in docs:
