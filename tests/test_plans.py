@@ -49,3 +49,19 @@ def test_only_wanted_bodies_reach_the_parser(spark):
     # Bits are set for 100 of 16 million places, so hardly any other page passes.
     assert len(passed) <= 102
     assert wanted_bodies(bodies, wanted.limit(0)).count() == 0
+
+
+def test_rejections_read_no_offers(spark, capsys):
+    # A watchlist and two pages made up for the test.
+    watchlists = spark.createDataFrame([("build", ["https://shop.example/1", "https://shop.example/2"])], "basket_name string, urls array<string>")
+    pages = spark.sql(
+        "select '2026_03_02_00_00_00' as snapshot_id, id as page_id, concat('https://shop.example/', id, ';0280-0.htm') as url, "
+        "200 as http_status, '<p>no offers</p>' as html, timestamp_ntz'2026-03-02 00:00:00' as fetched_at from range(1, 3)"
+    )
+    found = build_basket_snapshot(watchlists, pages).rejects
+    found.explain("formatted")
+    read = re.findall(r"^\(\d+\) InMemoryTableScan.*\nOutput \[\d+\]: (.*)", capsys.readouterr().out, re.M)
+    # What is wrong with a page is kept beside its offers, so they aren't gone through again.
+    assert any("reason#" in columns for columns in read)
+    assert not any("offers#" in columns for columns in read)
+    assert [(r.page_id, r.stage, r.reason) for r in found.orderBy("page_id").collect()] == [(1, "parse", "no offers"), (2, "parse", "no offers")]
